@@ -391,10 +391,11 @@ def score_backfill(spark, data_dir, days=BACKFILL_DAYS, seed=SEED):
         (out["scores"].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(f"{root}/scores"))
         d += dt.timedelta(days=1)
-    from fleetwatch.sources.store import path_exists
-    if not path_exists(spark, f"{root}/scores"):
+    from fleetwatch.sources.store import read_parquet
+    stored = read_parquet(spark, f"{root}/scores")
+    if stored is None:
         return spark.createDataFrame([], scoring.score_schema())
-    return spark.read.parquet(f"{root}/scores").select(*scoring.SCORE_ROW_COLUMNS, "run_date")
+    return stored.select(*scoring.SCORE_ROW_COLUMNS, "run_date")
 
 
 def host_report(spark, data_dir, host=None, as_of=AS_OF, seed=SEED):

@@ -29,6 +29,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when the folder is missing or
+    holds no data files yet (an empty append leaves only a marker)."""
+    from pyspark.errors import AnalysisException
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 class VersionedTable:
     """Folder layout: ``<root>/data/version=<n>/...`` and ``<root>/_commits``."""
 
