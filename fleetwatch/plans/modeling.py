@@ -21,6 +21,7 @@ SERIES = ["hostname", "feature_set"]
 
 def with_joint(samples_df: DataFrame) -> DataFrame:
     """Per-set samples plus the joint model's rows (first-sample alignment)."""
+    samples_df = samples_df.persist(StorageLevel.MEMORY_AND_DISK)
     joint = align.joint_samples(align.align_first(samples_df))
     cols = ["hostname", "feature_set", "sample_id", "ts", "minute", "feature_names", "features", "values"]
     return samples_df.select(*cols).unionByName(joint.select(*cols))
@@ -35,7 +36,8 @@ def fit(samples_df: DataFrame, seed: int = 0, n_trees: int = catalog.N_TREES,
     picks the offset quantile method: Spark's exact percentile for capped
     series, or the bounded two-pass exact quantile otherwise.
     """
-    scalers = scaling.scaler_models(samples_df)
+    samples_df = samples_df.persist(StorageLevel.MEMORY_AND_DISK)
+    scalers = scaling.scaler_models(samples_df).persist(StorageLevel.MEMORY_AND_DISK)
     scaled = scaling.standardize(samples_df, scalers).persist(StorageLevel.MEMORY_AND_DISK)
     forests = forest.grow(forest.tree_samples(scaled, seed, n_trees, max_samples), seed)
     forests = forests.persist(StorageLevel.MEMORY_AND_DISK)

@@ -5,6 +5,9 @@ import pytest
 
 from fleetwatch.session import build_session
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
