@@ -306,7 +306,7 @@ def train_fleet(spark, data_dir, as_of=AS_OF, until=None, seed=SEED):
     stores = _open_stores(spark, data_dir, root)
     store, _, version = run_training(spark, docs, stores, f"{root}/models", as_of, until, seed)
     models = store.committed().where(F.col("model_version") == version)
-    return training.as_contract(models)
+    return training.model_summary(models)
 
 
 def model_lookup(spark, data_dir, as_of=SCORE_AS_OF, seed=SEED):

@@ -23,7 +23,7 @@ from fleetwatch.plans import modeling
 from fleetwatch.sources.store import PartitionedVersions
 
 SERIES = ["hostname", "feature_set"]
-CONTRACT_COLUMNS = ["host", "feature_set", "n_train", "feature_names", "mean", "scale", "contamination",
+MODEL_SUMMARY_COLUMNS = ["host", "feature_set", "n_train", "feature_names", "mean", "scale", "contamination",
                     "sample_size", "score_offset"]
 
 
@@ -101,8 +101,8 @@ def run_status(active: DataFrame, samples_df: DataFrame, models: DataFrame | Non
     return j.select(*SERIES, "n_rows", status.alias("status"))
 
 
-def as_contract(models: DataFrame) -> DataFrame:
-    return models.select(F.col("hostname").alias("host"), *CONTRACT_COLUMNS[1:])
+def model_summary(models: DataFrame) -> DataFrame:
+    return models.select(F.col("hostname").alias("host"), *MODEL_SUMMARY_COLUMNS[1:])
 
 
 def day_start(day) -> dt.datetime:
