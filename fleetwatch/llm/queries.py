@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.llm import license_scan, packing, quality_rules, secret_scan, token_counts
+from fleetwatch.llm import decontamination, jaccard_join, license_scan, packing, quality_rules, secret_scan, token_counts
 from fleetwatch.llm.common import read_table
 
 
@@ -34,3 +34,14 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.license_labels(read_table(spark, data_dir, "documents"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document under 80 % shared shingles."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return decontamination.contaminated(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "benchmark"))
