@@ -68,7 +68,13 @@ class ItemIndex:
         self.lengths = sorted({len(s) for s in self.shingles})
         self.prints = np.array([fingerprints(s[None, :])[0] for s in self.shingles], np.uint64)
         self.counts = [Counter(s.tolist()) for s in self.shingles]
-        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
+        # of every known shingle, the length of the items that have it; 0 if they differ
+        owned: dict[int, int] = {}
+        for item in self.shingles:
+            for s in item.tolist():
+                owned[s] = len(item) if owned.get(s, len(item)) == len(item) else 0
+        self.known = np.array(sorted(owned), np.uint64)
+        self.owner = np.array([owned[s] for s in self.known.tolist()], np.int64)
         self.quick = np.zeros(2 ** 22, bool)
         self.quick[self.known & np.uint64(2 ** 22 - 1)] = True
         self.table: list[dict[int, list[int]]] = [{} for _ in range(BLOCKS)]
@@ -94,16 +100,18 @@ class ItemIndex:
         last word + 1, similarity)."""
         shingles = shingle_hashes(words(text)) if self.ids else np.zeros(0, np.uint64)
         seen = np.flatnonzero(self.quick[shingles & np.uint64(2 ** 22 - 1)])
-        seen = seen[np.isin(shingles[seen], self.known)]
         if not len(seen):
             return []
-        shared = np.zeros(len(shingles) + 1, np.int64)
-        shared[seen + 1] = 1
-        shared = shared.cumsum()
+        at = np.minimum(np.searchsorted(self.known, shingles[seen]), len(self.known) - 1)
+        same = self.known[at] == shingles[seen]
+        seen, owner = seen[same], self.owner[at[same]]
         best: dict[int, tuple[float, int, int]] = {}
-        for length in self.lengths:
+        for length in self.lengths if 0 in owner else np.unique(owner).tolist():
             if length > len(shingles):
                 break
+            shared = np.zeros(len(shingles) + 1, np.int64)
+            shared[seen[(owner == length) | (owner == 0)] + 1] = 1
+            shared = shared.cumsum()
             starts = np.flatnonzero(shared[length:] - shared[:-length] >= similarity * length)
             for part in np.array_split(starts, len(starts) // 10_000 + 1):
                 windows = shingles[part[:, None] + np.arange(length)]
