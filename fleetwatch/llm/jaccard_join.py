@@ -30,7 +30,7 @@ VALUES, ROWS = 256, 8
 #: Probability of reaching the threshold below which a pair is dropped, and after how many values it is judged.
 TOLERANCE, STEPS = 1e-5, (32, 64, 128, 256)
 #: Nodes of one neighbourhood that are compared in one piece.
-BLOCK = 1000
+BLOCK = 250
 #: Stands for a null id inside the join.
 NO_ID = -(2 ** 63)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.llm import decontamination, jaccard_join, license_scan, packing, quality_rules, secret_scan, token_counts
+from fleetwatch.llm import decontamination, jaccard_join, license_scan, packing, passage_dedup, quality_rules, secret_scan, \
+    substring_dedup, token_counts
 from fleetwatch.llm.common import read_table
 
 
@@ -45,3 +46,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found inside documents."""
     return decontamination.contaminated(read_table(spark, data_dir, "documents"),
                                         read_table(spark, data_dir, "benchmark"))
+
+
+def passages_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand elsewhere too."""
+    return passage_dedup.without_repeats(read_table(spark, data_dir, "documents"))
+
+
+def substrings_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that stand earlier."""
+    return substring_dedup.without_earlier(read_table(spark, data_dir, "documents"))
