@@ -180,3 +180,13 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         F.nullif(F.coalesce("class_id", "doc_id"), F.lit(NO_ID)).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs``, unchanged, without those similar to one of smaller
+    doc_id; rows that repeat both id and text stay once."""
+    classes = save(similar_documents(docs, similarity), "classes")
+    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id").count()
+    kept = docs.alias("d").join(first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left_semi")
+    repeated = first.where("count > 1").limit(1).count()
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.llm import decontamination, jaccard_join, license_scan, packing, passage_dedup, quality_rules, secret_scan, \
-    substring_dedup, token_counts
+from fleetwatch.llm import (decontamination, jaccard_join, license_scan, packing, passage_dedup, quality_classifier,
+                            quality_rules, secret_scan, substring_dedup, token_counts)
 from fleetwatch.llm.common import read_table
 
 
@@ -56,3 +56,9 @@ def passages_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def substrings_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without byte strings that stand earlier."""
     return substring_dedup.without_earlier(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, learned from its labels."""
+    return quality_classifier.quality_scores(read_table(spark, data_dir, "documents"),
+                                             read_table(spark, data_dir, "labels"))
