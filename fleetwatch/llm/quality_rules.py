@@ -36,6 +36,9 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 _CAPITALS = bytes(range(65, 91))
 
+#: Strata up to which the table of cutoffs is copied to every task.
+FEW_STRATA = 10_000
+
 MIN_WORDS = 50
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             + ", ".join(f"{r} double" for r in RULES))
@@ -121,7 +124,11 @@ def cutoffs(measured: DataFrame, labels: DataFrame, rules: dict = RULES,
 
 def judge(measured: DataFrame, chosen: DataFrame, rules: dict = RULES) -> DataFrame:
     """Add ``base_failed`` (too few words, or more than half of them repeated)
-    and ``kept``."""
+    and ``kept``.  A language may hold most documents, so they stay where they
+    are as long as the cutoffs are few."""
+    chosen = save(chosen, "quality-cutoffs")
+    if chosen.count() <= FEW_STRATA:
+        chosen = F.broadcast(chosen)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     over = [F.coalesce(F.col(r) > F.col(f"{r}_cutoff"), F.lit(False)) for r in rules]
     rejected = over[0]
