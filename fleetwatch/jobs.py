@@ -25,6 +25,7 @@ from fleetwatch.functions.columns import as_date, lookback_bound
 from fleetwatch.operators import align, alerts, documents, forest, hosts, quality, reports, scaling, series
 from fleetwatch.plans import modeling, report, scoring, training
 from fleetwatch.sources import sinks, tables
+from fleetwatch.sources.store import VersionedTable, read_parquet
 
 AS_OF = "2026-11-30T23:59:59Z"
 SCORE_AS_OF = "2026-11-30T00:05:00Z"
@@ -91,14 +92,18 @@ def series_cap(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
         "hostname", "feature_set", "sample_id", "ts", "rank")
 
 
-def clean_samples(spark, data_dir, as_of=AS_OF):
-    return series.clean_samples(_docs(spark, data_dir), as_of)
+def cap_loss(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
+    return series.cap_loss(_docs(spark, data_dir), as_of, cap=cap)
 
 
-def fleet_samples(spark, data_dir, as_of=AS_OF):
+def clean_samples(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
+    return series.clean_samples(_docs(spark, data_dir), as_of, cap=cap)
+
+
+def fleet_samples(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
     docs = _docs(spark, data_dir)
     active = hosts.active_hosts(docs, as_date(as_of)).select("hostname")
-    s = series.samples(docs, as_of, host_frame=active)
+    s = series.samples(docs, as_of, cap=cap, host_frame=active)
     return s.select("hostname", "feature_set", "sample_id", "ts", "minute", "feature_names", "features")
 
 
@@ -153,20 +158,20 @@ def _samples(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
     return series.samples(_docs(spark, data_dir), as_of, cap=cap)
 
 
-def align_first(spark, data_dir, as_of=AS_OF):
-    return align.align_first(_samples(spark, data_dir, as_of)).drop("ts", "values")
+def align_first(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
+    return align.align_first(_samples(spark, data_dir, as_of, cap)).drop("ts", "values")
 
 
-def align_product(spark, data_dir, as_of=AS_OF):
-    return align.align_product(_samples(spark, data_dir, as_of)).drop("ts", "values")
+def align_product(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
+    return align.align_product(_samples(spark, data_dir, as_of, cap)).drop("ts", "values")
 
 
-def alignment_loss(spark, data_dir, as_of=AS_OF):
-    return align.alignment_loss(_samples(spark, data_dir, as_of))
+def alignment_loss(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
+    return align.alignment_loss(_samples(spark, data_dir, as_of, cap))
 
 
-def repeated_minutes(spark, data_dir, as_of=AS_OF):
-    return series.repeated_minutes(_samples(spark, data_dir, as_of))
+def repeated_minutes(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
+    return series.repeated_minutes(_samples(spark, data_dir, as_of, cap))
 
 
 def series_gaps(spark, data_dir, as_of=AS_OF, gap_minutes=15):
@@ -207,40 +212,42 @@ def _fleet_rows(spark, data_dir, as_of=AS_OF, until=None, cap=catalog.SERIES_CAP
     return training.training_samples(docs, as_of, until, cap=cap, host_frame=active)
 
 
-def scaler_stats(spark, data_dir, as_of=AS_OF):
-    s = modeling.with_joint(_samples(spark, data_dir, as_of))
+def scaler_stats(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
+    s = modeling.with_joint(_samples(spark, data_dir, as_of, cap))
     return scaling.scaler_stats(s).drop("pos")
 
 
-def standardize(spark, data_dir, start=SCORE_AS_OF, end=None):
+def _apply_rows(docs, start, end, cap):
+    """Samples of a later window with all their values, complete or not, and
+    the joint rows: the training features decide which of them are usable."""
+    capped = series.oldest_per_series(series._series_docs(docs, start, None, 0, end, None), cap).drop("rank")
+    joint = align.joint_samples(align.align_first(series.clean(capped)))
+    columns = ["hostname", "feature_set", "sample_id", "ts", "minute", "values"]
+    return capped.withColumn("minute", F.date_trunc("minute", "ts")).select(*columns).unionByName(joint.select(*columns))
+
+
+def standardize(spark, data_dir, start=SCORE_AS_OF, end=None, cap=catalog.SERIES_CAP):
     """Scale the window from the last day's start with statistics of the 30
     days before it."""
     docs = _docs(spark, data_dir)
     t0 = lookback_bound(start, minutes=0)
-    train_rows = modeling.with_joint(series.samples(docs, t0, until=t0))
+    train_rows = modeling.with_joint(series.samples(docs, t0, cap=cap, until=t0))
     scalers = scaling.scaler_models(train_rows)
-    capped = series.oldest_per_series(
-        series._series_docs(docs, t0, None, 0, end, None), catalog.SERIES_CAP).drop("rank")
-    capped = capped.withColumn("minute", F.date_trunc("minute", "ts"))
-    win = series.clean(capped.drop("minute"))
-    joint = align.joint_samples(align.align_first(win))
-    rows = capped.select("hostname", "feature_set", "sample_id", "ts", "minute", "values").unionByName(
-        joint.select("hostname", "feature_set", "sample_id", "ts", "minute", "values"))
-    return scaling.standardize(rows, scalers).select("hostname", "feature_set", "sample_id", "ts", "scaled")
+    return scaling.standardize(_apply_rows(docs, t0, end, cap), scalers).select("hostname", "feature_set", "sample_id", "ts", "scaled")
 
 
 def _fit(spark, data_dir, as_of=AS_OF, until=None, seed=SEED, cap=catalog.SERIES_CAP):
     rows = _fleet_rows(spark, data_dir, as_of, until, cap)
-    return modeling.fit(rows, seed=seed, exact=cap is not None)
+    return modeling.fit(rows, seed=seed)
 
 
-def forest_fit(spark, data_dir, as_of=AS_OF, seed=SEED):
-    models, _ = _fit(spark, data_dir, as_of, seed=seed)
+def forest_fit(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
+    models, _ = _fit(spark, data_dir, as_of, seed=seed, cap=cap)
     return forest.forest_nodes(models)
 
 
-def forest_threshold(spark, data_dir, as_of=AS_OF, seed=SEED):
-    models, raw = _fit(spark, data_dir, as_of, seed=seed)
+def forest_threshold(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
+    models, raw = _fit(spark, data_dir, as_of, seed=seed, cap=cap)
     below = raw.join(models.select("hostname", "feature_set", "score_offset"), ["hostname", "feature_set"]).groupBy(
         "hostname", "feature_set").agg(F.count_if(F.col("raw") < F.col("score_offset")).alias("n_below"))
     return models.join(below, ["hostname", "feature_set"]).select(
@@ -252,31 +259,29 @@ def threshold_calibration_approx(spark, data_dir, as_of=AS_OF, seed=SEED):
     return models.select(F.col("hostname").alias("host"), "feature_set", "n_train", "contamination", "score_offset")
 
 
-def forest_score(spark, data_dir, start=SCORE_AS_OF, seed=SEED):
+def forest_score(spark, data_dir, start=SCORE_AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
     """Score the last day with models trained on the 30 days before it."""
     docs = _docs(spark, data_dir)
     t0 = lookback_bound(start, minutes=0)
-    models = training.train(docs, t0, until=t0, seed=seed)
-    s, aligned = scoring.window_samples(docs, t0)
-    rows = modeling.with_joint(s)
-    scored = modeling.score(rows, models)
+    models = training.train(docs, t0, until=t0, seed=seed, cap=cap)
+    scored = modeling.score(_apply_rows(docs, t0, None, cap), models)
     return scored.select("hostname", "feature_set", "sample_id", "ts", "raw", "score", "label")
 
 
-def fit_score(spark, data_dir, as_of=AS_OF, seed=SEED):
-    s = _samples(spark, data_dir, as_of)
+def fit_score(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
+    s = _samples(spark, data_dir, as_of, cap)
     out = modeling.fit_score(s, seed=seed)
     return out.select("hostname", "feature_set", "sample_id", "minute", "score", "label")
 
 
-def joint_fit_score(spark, data_dir, as_of=AS_OF, seed=SEED):
-    aligned = align.align_first(_samples(spark, data_dir, as_of))
+def joint_fit_score(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
+    aligned = align.align_first(_samples(spark, data_dir, as_of, cap))
     out = modeling.fit_score(align.joint_samples(aligned), seed=seed)
     return out.select("hostname", "minute", "score", "label")
 
 
-def spike_detection_check(spark, data_dir, as_of=AS_OF, seed=SEED):
-    return report.spike_check(_samples(spark, data_dir, as_of), as_of, seed=seed)
+def spike_detection_check(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
+    return report.spike_check(_samples(spark, data_dir, as_of, cap), as_of, seed=seed)
 
 
 # ------------------------------------------------------------ pipelines
@@ -285,26 +290,29 @@ def _open_stores(spark, data_dir, root):
     return {n: sinks.open_alert_store(spark, f"{root}/{n}", df) for n, df in _stores(spark, data_dir).items()}
 
 
-def run_training(spark, docs, stores, store_root, as_of, until=None, seed=SEED):
+def run_training(spark, docs, stores, store_root, as_of, until=None, seed=SEED, cap=catalog.SERIES_CAP):
     """The scheduled training run: expire old alerts in both stores, discover
     the day's production hosts, fit all models and commit them as a version.
-    Returns (models, status, version)."""
+    The outcome per host and set is stored beside the models.  Returns (model
+    store, status, version)."""
     for st in stores.values():
         sinks.expire_alerts(st, as_of)
     active = hosts.active_hosts(docs, as_date(as_of)).select("hostname")
-    rows = training.training_samples(docs, as_of, until, host_frame=active)
+    rows = training.training_samples(docs, as_of, until, cap=cap, host_frame=active)
     models, _ = modeling.fit(rows, seed=seed)
     store = training.ModelStore(spark, store_root)
     version = store.write(models.select(*modeling.MODEL_COLUMNS))
-    status = training.run_status(active, rows)
-    return store, status, version
+    status = VersionedTable(spark, f"{store_root}_status")
+    status.write(training.run_status(active, rows), version)
+    modeling.release()
+    return store, status.read(version), version
 
 
-def train_fleet(spark, data_dir, as_of=AS_OF, until=None, seed=SEED):
+def train_fleet(spark, data_dir, as_of=AS_OF, until=None, seed=SEED, cap=catalog.SERIES_CAP):
     root = _run_root(spark, "train_fleet")
     docs = _docs(spark, data_dir)
     stores = _open_stores(spark, data_dir, root)
-    store, _, version = run_training(spark, docs, stores, f"{root}/models", as_of, until, seed)
+    store, _, version = run_training(spark, docs, stores, f"{root}/models", as_of, until, seed, cap)
     models = store.committed().where(F.col("model_version") == version)
     return training.model_summary(models)
 
@@ -342,15 +350,20 @@ def score_fleet(spark, data_dir, as_of=SCORE_AS_OF, minutes=catalog.SCORE_LOOKBA
 
 
 def score_fleet_pass(spark, data_dir, root, as_of, minutes=catalog.SCORE_LOOKBACK_MINUTES, seed=SEED,
-                     batch="pass"):
+                     batch="pass", cap=catalog.SERIES_CAP):
     """Train at the window start, then score the window, write score rows,
     fan alerts out to both stores and record statuses."""
     docs = _docs(spark, data_dir)
     start = lookback_bound(as_of, minutes=minutes)
     stores = _open_stores(spark, data_dir, root)
-    store, _, _ = run_training(spark, docs, stores, f"{root}/models", start, until=start, seed=seed)
+    store, _, _ = run_training(spark, docs, stores, f"{root}/models", start, until=start, seed=seed, cap=cap)
     active = hosts.active_hosts(docs, as_date(as_of)).select("hostname")
-    out = scoring.score_pass(docs, store.committed(), as_of, minutes, host_frame=active)
+
+    def keep(df, name):
+        df.write.parquet(f"{root}/pass/{name}-{batch}")
+        return read_parquet(spark, f"{root}/pass/{name}-{batch}", df.schema)
+
+    out = scoring.score_pass(docs, store.committed(), as_of, minutes, host_frame=active, cap=cap, keep=keep)
     out["scores"].write.mode("overwrite").parquet(f"{root}/pass/scores")
     out["alerts"].write.mode("overwrite").parquet(f"{root}/pass/alerts")
     out["status"].write.mode("overwrite").parquet(f"{root}/pass/status")
@@ -391,22 +404,25 @@ def score_backfill(spark, data_dir, days=BACKFILL_DAYS, seed=SEED):
         (out["scores"].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(f"{root}/scores"))
         d += dt.timedelta(days=1)
-    from fleetwatch.sources.store import read_parquet
-    stored = read_parquet(spark, f"{root}/scores")
-    if stored is None:
-        return spark.createDataFrame([], scoring.score_schema())
-    return stored.select(*scoring.SCORE_ROW_COLUMNS, "run_date")
+    return read_parquet(spark, f"{root}/scores", scoring.score_schema()).select(*scoring.SCORE_ROW_COLUMNS, "run_date")
 
 
-def host_report(spark, data_dir, host=None, as_of=AS_OF, seed=SEED):
-    """In-sample report of one host; by default the day's busiest production host."""
+def host_report(spark, data_dir, host=None, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
+    """In-sample report of one host; by default the day's busiest production
+    host.  The chart tables are written beside the scores."""
     docs = _docs(spark, data_dir)
     if host is None:
         top = hosts.top_hosts(hosts.active_hosts(docs, as_date(as_of)), 1).first()
         if top is None:
             return spark.createDataFrame([], scoring.score_schema()).drop("run_date")
         host = top["hostname"]
-    return report.host_report(docs, host, as_of, seed)["scores"]
+    root, scores = _run_root(spark, "host_report"), report.host_scores(docs, [host], as_of, seed, cap=cap)
+    scores.write.parquet(f"{root}/scores")
+    modeling.release()
+    scores = read_parquet(spark, f"{root}/scores", scores.schema)
+    for name, chart in report.charts(scores).items():
+        chart.write.parquet(f"{root}/{name}")
+    return scores
 
 
 # ------------------------------------------------------------ stored scores

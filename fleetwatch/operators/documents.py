@@ -60,8 +60,10 @@ def documents(metric_docs: DataFrame, extra: dict[str, Column] | None = None,
     """One row per distinct ``sample_id``: the copy with the earliest ``ingested_at``.
 
     Columns: sample_id, hostname, metricset, ts, event_date, ingested_at and
-    the ``extra`` named columns.  ``where`` is applied before the shuffle so
-    that it can be pushed into the scan.
+    the ``extra`` named columns.  ``where`` selects among these documents.  It
+    is applied in the scan, and a row that passes it stays only if no copy of
+    its document arrived earlier; the search for such copies reads two narrow
+    columns.
     """
     cols = _base()
     cols.update(extra or {})
@@ -74,7 +76,12 @@ def documents(metric_docs: DataFrame, extra: dict[str, Column] | None = None,
     rest = [n for n in cols]
     picked = df.groupBy("sample_id").agg(
         F.min_by(F.struct(*rest), F.col("ingested_at")).alias("d"))
-    return picked.select("sample_id", *[F.col("d").getField(n).alias(n) for n in rest])
+    picked = picked.select("sample_id", *[F.col("d").getField(n).alias(n) for n in rest])
+    if where is None:
+        return picked
+    copies = metric_docs if keep_null_host else metric_docs.where(F.col("beat.hostname").isNotNull())
+    copies = copies.select(F.col("sample_id").alias("_id"), F.col("ingested_at").alias("_at"))
+    return picked.join(copies, (F.col("sample_id") == F.col("_id")) & (F.col("_at") < F.col("ingested_at")), "left_anti")
 
 
 def metric_scan(metric_docs: DataFrame) -> DataFrame:

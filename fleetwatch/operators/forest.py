@@ -326,20 +326,13 @@ def raw_scores(scaled: DataFrame, forests: DataFrame, chunk_rows: int = SCORE_CH
     return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(_score_cogroup, SCORE_SCHEMA)
 
 
-def offsets(raw: DataFrame, exact: bool = True, accuracy: int = 100_000) -> DataFrame:
-    """The contamination quantile of each series' training raw scores.
-
-    ``exact`` uses Spark's exact ``percentile`` (linear interpolation), which
-    holds a series' values in memory: right for capped series.  Otherwise
-    ``percentile_approx`` bounds memory for series of any length.
-    """
+def offsets(raw: DataFrame) -> DataFrame:
+    """The contamination quantile of each series' training raw scores, by
+    Spark's exact ``percentile`` (linear interpolation).  It keeps a count per
+    distinct score, so repeated rows cost nothing."""
     cont = contamination_of(F.col("feature_set"))
-    if exact:
-        q_def = F.percentile("raw", F.lit(catalog.CONTAMINATION_DEFAULT))
-        q_sum = F.percentile("raw", F.lit(catalog.CONTAMINATION_SUMMARY))
-    else:
-        q_def = F.percentile_approx("raw", F.lit(catalog.CONTAMINATION_DEFAULT), F.lit(accuracy))
-        q_sum = F.percentile_approx("raw", F.lit(catalog.CONTAMINATION_SUMMARY), F.lit(accuracy))
+    q_def = F.percentile("raw", F.lit(catalog.CONTAMINATION_DEFAULT))
+    q_sum = F.percentile("raw", F.lit(catalog.CONTAMINATION_SUMMARY))
     g = raw.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_train"), q_def.alias("_qd"), q_sum.alias("_qs"))
     g = g.withColumn("contamination", cont)
     return g.select(*SERIES, "n_train", "contamination",

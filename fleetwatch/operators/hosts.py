@@ -47,11 +47,10 @@ def fleet_size(metric_docs: DataFrame) -> DataFrame:
 
 def host_cap(active: DataFrame, n: int | None = catalog.HOST_CAP) -> DataFrame:
     """The ``n`` hosts with the most production uptime documents, ties by name."""
-    w = Window.orderBy(F.col("n_docs").desc(), F.col("hostname").asc())
-    ranked = active.withColumn("rank", F.row_number().over(w))
     if n is not None:
-        ranked = ranked.where(F.col("rank") <= n)
-    return ranked.select("hostname", "n_docs", "rank")
+        active = top_hosts(active, n)
+    w = Window.orderBy(F.col("n_docs").desc(), F.col("hostname").asc())
+    return active.select("hostname", "n_docs", F.row_number().over(w).alias("rank"))
 
 
 def top_hosts(active: DataFrame, n: int) -> DataFrame:
@@ -69,7 +68,8 @@ def silent_hosts(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKBA
     cand = recent.groupBy("hostname").agg(F.max("ts").alias("last_seen"))
     today = (d.where(F.col("event_date") == F.lit(str(day)).cast("date"))
              .groupBy("hostname").agg(
-                 F.max((F.col("metricset") == catalog.UPTIME_SET) & (F.col("aim_of_use") == catalog.PROD)).alias("_prod")))
+                 F.max(F.coalesce((F.col("metricset") == catalog.UPTIME_SET) & (F.col("aim_of_use") == catalog.PROD),
+                                  F.lit(False))).alias("_prod")))
     last_purpose = (d.where(F.col("metricset") == catalog.UPTIME_SET).groupBy("hostname")
                     .agg(F.max_by("aim_of_use", F.struct("ts", "sample_id")).alias("last_purpose")))
     j = cand.join(today, "hostname", "left").where(~F.coalesce(F.col("_prod"), F.lit(False)))

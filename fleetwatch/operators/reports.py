@@ -148,6 +148,9 @@ def alert_threshold_sweep(series: DataFrame, thresholds: Iterable[float] = (-0.2
     stack = F.explode(F.array(*[F.struct(F.lit(t).alias("threshold"), F.col(f"_a{i}").alias("n_alerts"),
                                          F.col(f"_h{i}").alias("n_hosts")) for i, t in enumerate(ths)]))
     out = g.select("feature_set", "_n", stack.alias("z")).select("feature_set", "_n", "z.*")
+    grid = series.sparkSession.createDataFrame([(s, t) for s in catalog.MODEL_SETS for t in ths],
+                                               "feature_set string, threshold double")
+    out = grid.join(out, ["feature_set", "threshold"], "left").na.fill(0, ["_n", "n_alerts", "n_hosts"])
     return out.select("feature_set", "threshold", "n_alerts", "n_hosts",
                       F.when(F.col("_n") > 0, F.col("n_alerts") / F.col("_n")).otherwise(F.lit(0.0)).alias("share"))
 

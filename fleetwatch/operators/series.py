@@ -62,6 +62,20 @@ def series_cap(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKBACK
     return oldest_per_series(d, cap)
 
 
+def cap_loss(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKBACK_DAYS,
+             cap: int | None = catalog.SERIES_CAP, until=None) -> DataFrame:
+    """Per series, how many of its newest documents the cap cuts, and the times
+    of the newest document kept and of the newest there is."""
+    d = _series_docs(metric_docs, as_of, days, None, until, None, with_values=False).select(*SERIES, "sample_id", "ts")
+    seen = d.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_docs"), F.max("ts").alias("last_seen"))
+    if cap is None:
+        return seen.select(*SERIES, "n_docs", F.lit(0).cast("long").alias("n_cut"), F.col("last_seen").alias("last_kept"),
+                           "last_seen")
+    kept = oldest_per_series(d, cap).groupBy(*SERIES).agg(F.max("ts").alias("last_kept"))
+    return seen.join(kept, SERIES, "left").select(
+        *SERIES, "n_docs", F.greatest(F.col("n_docs") - cap, F.lit(0)).cast("long").alias("n_cut"), "last_kept", "last_seen")
+
+
 def samples(metric_docs: DataFrame, as_of, days: int | None = catalog.TRAIN_LOOKBACK_DAYS,
             minutes: int | None = None, cap: int | None = catalog.SERIES_CAP, until=None,
             hosts: Iterable[str] | None = None, host_frame: DataFrame | None = None) -> DataFrame:
@@ -83,7 +97,7 @@ def samples(metric_docs: DataFrame, as_of, days: int | None = catalog.TRAIN_LOOK
 def clean(rows: DataFrame) -> DataFrame:
     """Drop rows missing a feature their series reports.  A feature is
     reported when at least one row of the series has a finite value."""
-    width = 9
+    width = max(map(len, catalog.SET_FEATURES.values()))
     presence = rows.groupBy(*SERIES).agg(
         F.array(*[F.max(is_finite(F.get(F.col("values"), i))) for i in range(width)]).alias("_p"))
     j = rows.join(presence, SERIES)

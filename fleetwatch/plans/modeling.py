@@ -19,40 +19,43 @@ from fleetwatch.operators import align, forest, scaling
 SERIES = ["hostname", "feature_set"]
 
 
+_held: list[DataFrame] = []
+
+
+def held(df: DataFrame) -> DataFrame:
+    """Keep a frame that several results are computed from until :func:`release`."""
+    _held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+    return _held[-1]
+
+
+def release() -> None:
+    """Let go of the frames held so far, once the results are written."""
+    while _held:
+        _held.pop().unpersist()
+
+
 def with_joint(samples_df: DataFrame) -> DataFrame:
     """Per-set samples plus the joint model's rows (first-sample alignment)."""
-    samples_df = samples_df.persist(StorageLevel.MEMORY_AND_DISK)
+    samples_df = held(samples_df)
     joint = align.joint_samples(align.align_first(samples_df))
     cols = ["hostname", "feature_set", "sample_id", "ts", "minute", "feature_names", "features", "values"]
     return samples_df.select(*cols).unionByName(joint.select(*cols))
 
 
 def fit(samples_df: DataFrame, seed: int = 0, n_trees: int = catalog.N_TREES,
-        max_samples: int = catalog.MAX_SAMPLES, exact: bool = True) -> tuple[DataFrame, DataFrame]:
+        max_samples: int = catalog.MAX_SAMPLES) -> tuple[DataFrame, DataFrame]:
     """Fit every series of ``samples_df``.
 
     Returns ``(models, training_raw)``: one model row per series (scaler,
-    forest and offset) and the raw score of every training row.  ``exact``
-    picks the offset quantile method: Spark's exact percentile for capped
-    series, or the bounded two-pass exact quantile otherwise.
+    forest and offset) and the raw score of every training row.
     """
-    samples_df = samples_df.persist(StorageLevel.MEMORY_AND_DISK)
-    scalers = scaling.scaler_models(samples_df).persist(StorageLevel.MEMORY_AND_DISK)
-    scaled = scaling.standardize(samples_df, scalers).persist(StorageLevel.MEMORY_AND_DISK)
+    samples_df = held(samples_df)
+    scalers = held(scaling.scaler_models(samples_df))
+    scaled = held(scaling.standardize(samples_df, scalers))
     forests = forest.grow(forest.tree_samples(scaled, seed, n_trees, max_samples), seed)
-    forests = forests.persist(StorageLevel.MEMORY_AND_DISK)
-    raw = forest.raw_scores(scaled, forests).persist(StorageLevel.MEMORY_AND_DISK)
-    if exact:
-        offs = forest.offsets(raw, exact=True)
-    else:
-        from fleetwatch.operators.quantiles import exact_quantiles
-        q = exact_quantiles(raw, SERIES, "raw", {"_qd": catalog.CONTAMINATION_DEFAULT,
-                                                  "_qs": catalog.CONTAMINATION_SUMMARY})
-        summary = F.col("feature_set").isin(*catalog.SUMMARY_SETS)
-        offs = q.select(*SERIES, F.col("n").alias("n_train"),
-                        F.when(summary, F.lit(catalog.CONTAMINATION_SUMMARY))
-                        .otherwise(F.lit(catalog.CONTAMINATION_DEFAULT)).alias("contamination"),
-                        F.when(summary, F.col("_qs")).otherwise(F.col("_qd")).alias("score_offset"))
+    forests = held(forests)
+    raw = held(forest.raw_scores(scaled, forests))
+    offs = forest.offsets(raw)
     models = (scalers.join(forests, SERIES)
               .join(offs.select(*SERIES, "contamination", "score_offset"), SERIES)
               .withColumn("seed", F.lit(int(seed)).cast("long")))

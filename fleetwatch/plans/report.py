@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions import catalog
 from fleetwatch.operators import align, reports, series
+from fleetwatch.operators.documents import set_names
 from fleetwatch.plans import modeling
 from fleetwatch.plans.scoring import score_rows
 
@@ -24,12 +25,10 @@ def host_scores(metric_docs: DataFrame, hosts: Iterable[str] | None, as_of, seed
     return score_rows(scored, aligned, as_of).drop("run_date")
 
 
-def host_report(metric_docs: DataFrame, host: str, as_of, seed: int = 0) -> dict[str, DataFrame]:
-    """Scores and chart data of one host (any purpose, no discovery)."""
-    scores = host_scores(metric_docs, [host], as_of, seed)
+def charts(scores: DataFrame) -> dict[str, DataFrame]:
+    """Chart data of reported scores."""
     long = reports.score_series(scores)
     return {
-        "scores": scores,
         "score_series": long,
         "anomaly_points": reports.anomaly_points(long),
         "trailing_views": reports.trailing_views(long),
@@ -54,7 +53,9 @@ def spike_check(samples_df: DataFrame, as_of, seed: int = 0, n_planted: int = 5)
         F.explode(F.array(*[F.lit(f"planted-{i}") for i in range(1, n_planted + 1)])).alias("sample_id"),
         ts.alias("ts"), F.date_trunc("minute", ts).alias("minute"), "feature_names",
         F.transform("_far", lambda z: z["x"]).alias("values"))
-    planted = planted.withColumn("features", F.col("values"))
+    names = set_names(F.col("feature_set"))
+    planted = planted.withColumn("features", F.transform(
+        "feature_names", lambda n: F.get(F.col("values"), F.array_position(names, n).cast("int") - 1)))
     cols = ["hostname", "feature_set", "sample_id", "ts", "minute", "feature_names", "features", "values"]
     both = samples_df.select(*cols).unionByName(planted.select(*cols))
     scored = modeling.fit_score(both, seed=seed)

@@ -10,7 +10,6 @@ data in a retraining keeps its older model.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +40,7 @@ def train(metric_docs: DataFrame, as_of, until=None, seed: int = 0, host_frame:
     if host_frame is None:
         host_frame = hosts_ops.active_hosts(metric_docs, as_date(as_of)).select("hostname")
     rows = training_samples(metric_docs, as_of, until, days, cap, host_frame)
-    models, _ = modeling.fit(rows, seed=seed, n_trees=n_trees, exact=cap is not None)
+    models, _ = modeling.fit(rows, seed=seed, n_trees=n_trees)
     return models.select(*modeling.MODEL_COLUMNS)
 
 
@@ -108,7 +107,3 @@ def model_summary(models: DataFrame) -> DataFrame:
 def day_start(day) -> dt.datetime:
     d = as_date(day)
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
-
-
-def host_list_frame(spark, hosts: Iterable[str]) -> DataFrame:
-    return spark.createDataFrame([(h,) for h in hosts], "hostname string")

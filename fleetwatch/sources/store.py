@@ -11,6 +11,7 @@ only that version's folder.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -29,9 +31,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at ``path``, or None when the folder is missing or
-    holds no data files yet (an empty append leaves only a marker)."""
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet data at ``path`` in the declared schema: no rows when the
+    folder is missing or holds no data files, as after writing an empty table."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def find_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None as long as nothing was written."""
     from pyspark.errors import AnalysisException
     if not path_exists(spark, path):
         return None
@@ -69,23 +78,25 @@ class VersionedTable:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.version_path(version))
-        self._commit(version)
+        self._commit(version, df.schema)
         return version
 
-    def _commit(self, version: int) -> None:
+    def _commit(self, version: int, schema: T.StructType) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(int(version), now)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.spark.createDataFrame([(int(version), now, schema.json())], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path)
 
-    def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+    def schema(self, version: int) -> T.StructType:
+        """The schema a version was last committed with."""
+        row = self.commits().where(F.col("version") == version).orderBy(F.col("committed_at").desc()).first()
+        return T.StructType.fromJson(json.loads(row["schema"]))
+
+    def read(self, version: int | None = None) -> DataFrame | None:
         if version is None:
             version = self.current_version()
         if version is None:
             return None
-        r = self.spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(self.version_path(version))
+        return read_parquet(self.spark, self.version_path(version), self.schema(version))
 
 
 class PartitionedVersions:
@@ -104,17 +115,18 @@ class PartitionedVersions:
 
     def write(self, df: DataFrame, version: int) -> int:
         """Replace one version's partition (dynamic overwrite), then commit it."""
-        (df.withColumn(self.column, F.lit(int(version)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df = df.withColumn(self.column, F.lit(int(version)).cast("long"))
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.column).parquet(self.data_path))
-        self.log._commit(version)
+        self.log._commit(version, df.schema)
         return version
 
     def committed(self) -> DataFrame | None:
         """All rows of committed versions."""
-        if not path_exists(self.spark, self.data_path):
+        current = self.log.current_version()
+        if current is None:
             return None
-        data = self.spark.read.parquet(self.data_path)
+        data = read_parquet(self.spark, self.data_path, self.log.schema(current))
         ok = self.log.commits().select(F.col("version").alias(self.column)).distinct()
         return data.join(ok, self.column, "left_semi")
 
@@ -132,25 +144,20 @@ class AlertStore:
         self.spark, self.root = spark, root.rstrip("/")
         self.generations = VersionedTable(spark, root)
 
-    def _current(self) -> tuple[int | None, str | None]:
-        v = self.generations.current_version()
-        return (None, None) if v is None else (v, self.generations.version_path(v))
-
     def initialize(self, df: DataFrame) -> None:
         """Load existing alerts as the first generation if the store is empty."""
         if self.generations.current_version() is None:
             self.generations.write(df.withColumn("batch", F.lit("initial")), 0, partition_by=["batch"])
 
     def read(self) -> DataFrame:
-        _, path = self._current()
-        return self.spark.read.parquet(path)
+        return self.generations.read()
 
-    def append(self, df: DataFrame, batch: str) -> str:
-        """Append rows as a new batch; returns the batch folder (absent when
-        there was nothing to write)."""
-        _, path = self._current()
+    def append(self, df: DataFrame, batch: str) -> DataFrame:
+        """Append rows as a new batch and return them as stored.  ``batch`` must
+        be new to the store."""
+        path = self.generations.version_path(self.generations.current_version())
         df.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(path)
-        return f"{path}/batch={batch}"
+        return self.read().where(F.col("batch") == batch)
 
     def rewrite(self, survivors: DataFrame) -> int:
         """Write survivors (with their batch column) as the next generation."""
