@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.common import save
+from fleetwatch.llm.quality_rules import INSULTS
 
 #: Most labelled and most unlabelled documents used for training.
 SAMPLE = 20_000
@@ -42,8 +43,10 @@ def views(docs: DataFrame) -> DataFrame:
     split = docs.select("*", F.split(text, r"[ \t\n\x0B\f\r]+").alias("_words"), F.greatest(F.length(text), F.lit(1)).alias("_size"))
     starts = split.select("*", F.array_distinct(F.transform("_words", lambda w: F.lower(F.substring(w, 1, 5)))).alias("_starts"))
     share = lambda chars: 1 - F.length(F.translate(text, chars, "")) / F.col("_size")
+    insults = F.array(*[F.lit(w[:5]) for w in INSULTS])
     made = F.array(_step("symbols", share("#*$%&|<>!")), _step("capitals", share("ABCDEFGHIJKLMNOPQRSTUVWXYZ")),
-                   _step("digits", share("0123456789")), _step("variety", F.size("_starts") / F.size("_words")))
+                   _step("digits", share("0123456789")), _step("variety", F.size("_starts") / F.size("_words")),
+                   _step("insults", F.least(F.size(F.array_intersect("_starts", insults)), F.lit(3)), 1))
     about = F.array(F.concat(F.lit("source="), F.coalesce("source", F.lit(""))),
                     F.concat(F.lit("lang="), F.coalesce("lang", F.lit(""))),
                     _step("size", F.log2(F.coalesce("n_chars", F.lit(0)) + 1), 1))
@@ -54,7 +57,7 @@ def views(docs: DataFrame) -> DataFrame:
 
 
 def _fit(rows: DataFrame, features: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=features, labelCol="good", regParam=0.003, maxIter=25,
+    return LogisticRegression(featuresCol=features, labelCol="good", regParam=0.001, standardization=False, maxIter=40,
                               probabilityCol=f"{features}_p", rawPredictionCol=f"{features}_raw",
                               predictionCol=f"{features}_class").fit(rows)
 
