@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.common import map_batches, mix64, save
 from fleetwatch.llm.graph import components
 from fleetwatch.llm.quality_rules import at_most
+from fleetwatch.llm.repeats import compressed, unpacked
 from fleetwatch.llm.shingles import shingle_set
 
 SIMILARITY = 0.8
@@ -137,7 +138,7 @@ def _compare(similarity: float):
 
 
 def _shingles(batch: dict) -> dict:
-    sets = [shingle_set(t) for t in batch["text"]]
+    sets = [shingle_set(unpacked(t)) for t in batch["text"]]
     same = [i for i, s in enumerate(sets) if _node(s) == batch["node"][i]]
     return {k: [batch[k][i] for i in same] for k in ("node", "copies", "component", "blocks")} | {
         "shingles": [sets[i].tobytes() for i in same], "signature": [signature(sets[i]).tobytes() for i in same]}
@@ -160,7 +161,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
 
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     wanted = near.join(sizes, "component").join(nodes.drop("signature"), "node")
-    texts = docs.withColumnRenamed("doc_id", "first_id").join(wanted, "first_id")
+    texts = map_batches(docs.withColumnRenamed("doc_id", "first_id"), compressed, "first_id long, text binary").join(
+        wanted, "first_id")
     members = (map_batches(texts.select("node", "copies", "component", "blocks", "text"), _shingles,
                            "node long, copies long, component long, blocks int, shingles binary, signature binary")
                .dropDuplicates(["node"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))

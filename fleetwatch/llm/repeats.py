@@ -189,7 +189,7 @@ def _sort_out(scheme: Scheme):
     return run
 
 
-def _compressed(batch: dict) -> dict:
+def compressed(batch: dict) -> dict:
     pack = zstandard.ZstdCompressor(level=1).compress
     return batch | {"text": [pack((t or "").encode("utf-8", "replace")) for t in batch["text"]]}
 
@@ -263,7 +263,7 @@ def repeated_windows(docs: DataFrame, scheme: Scheme, encode: Callable, resolve:
     packed = map_batches(keyed, _pack(scheme, groups), f"part int, {STRETCHES}, {DOCS}")
     found = packed.groupBy("part").applyInPandas(_sort_out(scheme), FOUND)
     listed = found.groupBy("key_id", "key_text").agg(F.collect_list(F.struct("start", "length", "ask")).alias("found"))
-    texts = map_batches(keyed, _compressed, "key_id long, key_text long, text binary")
+    texts = map_batches(keyed, compressed, "key_id long, key_text long, text binary")
     known = save(texts.join(listed, ["key_id", "key_text"]).dropDuplicates(["key_id", "key_text"]), "repeats")
 
     asked = map_batches(known, _questions(scheme, groups, encode),
