@@ -57,7 +57,7 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _signatures(batch: dict) -> dict:
-    out = {"doc_id": batch["doc_id"], "node": [], "signature": []}
+    out = {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "node": [], "signature": []}
     for text in batch["text"]:
         shingles = shingle_set(text)
         out["node"].append(_node(shingles) if len(shingles) else None)
@@ -138,10 +138,8 @@ def _compare(similarity: float):
 
 
 def _shingles(batch: dict) -> dict:
-    sets = [shingle_set(unpacked(t)) for t in batch["text"]]
-    same = [i for i, s in enumerate(sets) if _node(s) == batch["node"][i]]
-    return {k: [batch[k][i] for i in same] for k in ("node", "copies", "component", "blocks")} | {
-        "shingles": [sets[i].tobytes() for i in same], "signature": [signature(sets[i]).tobytes() for i in same]}
+    sets = [shingle_set(unpacked(t)) for t in batch.pop("text")]
+    return batch | {"shingles": [s.tobytes() for s in sets], "signature": [signature(s).tobytes() for s in sets]}
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
@@ -149,11 +147,14 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     connected to it through similar documents, itself included) and n_links,
     the number of other rows whose similarity is at least ``similarity``.  A
     text without words is similar to nothing.  Null ids count as the smallest."""
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text",
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     signed = save(map_batches(docs, _signatures,
-                              "doc_id long, node long, signature binary"), "signatures")
+                              "doc_id long, text_key long, node long, signature binary"), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"),
+        F.first("signature").alias("signature")).select(
+            "node", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("text_key"), "copies", "signature")
 
     bands = map_batches(nodes.select("node", "signature"), _bands, "band long, node long")
     shared = bands.groupBy("band").agg(F.min("node").alias("m"), F.max("node").alias("n")).where("m < n")
@@ -161,11 +162,13 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
 
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     wanted = near.join(sizes, "component").join(nodes.drop("signature"), "node")
-    texts = map_batches(docs.withColumnRenamed("doc_id", "first_id"), compressed, "first_id long, text binary").join(
-        wanted, "first_id")
+    # repeated rows go while the texts are still packed and lie where the join left them
+    row = ["first_id", "text_key"]
+    texts = map_batches(docs.withColumnRenamed("doc_id", "first_id"), compressed,
+                        "first_id long, text binary, text_key long").join(wanted, row).dropDuplicates(row)
     members = (map_batches(texts.select("node", "copies", "component", "blocks", "text"), _shingles,
                            "node long, copies long, component long, blocks int, shingles binary, signature binary")
-               .dropDuplicates(["node"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
     compared = save(members.groupBy("component", "left", "right").applyInPandas(
