@@ -56,21 +56,19 @@ def _node(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _signatures(batch: dict) -> dict:
-    out = {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "node": [], "signature": []}
-    for text in batch["text"]:
-        shingles = shingle_set(text)
-        out["node"].append(_node(shingles) if len(shingles) else None)
-        out["signature"].append(signature(shingles).tobytes() if len(shingles) else None)
-    return out
-
-
-def _bands(batch: dict) -> dict:
-    rows = np.frombuffer(b"".join(batch["signature"]), "<u2").reshape(-1, VALUES // ROWS, ROWS).astype(np.uint64)
-    key = np.arange(VALUES // ROWS, dtype=np.uint64)[None, :] + np.uint64(1)
+def band_keys(signature: np.ndarray) -> np.ndarray:
+    """One key per band of a signature."""
+    rows = signature.astype(np.uint64).reshape(-1, ROWS)
+    key = np.arange(1, len(rows) + 1, dtype=np.uint64)
     for i in range(ROWS):
-        key = mix64(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
-    return {"band": key.ravel().view(np.int64), "node": np.repeat(np.asarray(batch["node"], np.int64), VALUES // ROWS)}
+        key = mix64(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
+    return key.view(np.int64)
+
+
+def _banded(batch: dict) -> dict:
+    sets = [shingle_set(t) for t in batch.pop("text")]
+    return batch | {"node": [_node(s) if len(s) else None for s in sets],
+                    "bands": [band_keys(signature(s)) if len(s) else None for s in sets]}
 
 
 def _least_matches(similarity: float) -> dict[int, int]:
@@ -149,19 +147,18 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     text without words is similar to nothing.  Null ids count as the smallest."""
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text",
                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    signed = save(map_batches(docs, _signatures,
-                              "doc_id long, text_key long, node long, signature binary"), "signatures")
+    signed = save(map_batches(docs, _banded, "doc_id long, text_key long, node long, bands array<long>"), "bands")
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"),
-        F.first("signature").alias("signature")).select(
-            "node", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("text_key"), "copies", "signature")
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+    ).select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("text_key"), "copies", "bands")
 
-    bands = map_batches(nodes.select("node", "signature"), _bands, "band long, node long")
+    # brought together once, for the smallest node of a band and for the links to it
+    bands = nodes.select("node", F.explode("bands").alias("band")).repartition("band")
     shared = bands.groupBy("band").agg(F.min("node").alias("m"), F.max("node").alias("n")).where("m < n")
     near = components(bands.join(shared, "band").where("node > m").select(F.col("node").alias("a"), F.col("m").alias("b")))
 
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    wanted = near.join(sizes, "component").join(nodes.drop("signature"), "node")
+    wanted = near.join(sizes, "component").join(nodes.drop("bands"), "node")
     # repeated rows go while the texts are still packed and lie where the join left them
     row = ["first_id", "text_key"]
     texts = map_batches(docs.withColumnRenamed("doc_id", "first_id"), compressed,
