@@ -64,17 +64,16 @@ def silent_hosts(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKBA
     day = as_date(as_of)
     bound = lookback_bound(as_of, days=days)
     d = documents(metric_docs, {"aim_of_use": F.col("service.aim_of_use")})
-    recent = d.where(F.col("metricset").isin(*catalog.FEATURE_SETS) & (F.col("ts") >= ts_lit(bound)))
-    cand = recent.groupBy("hostname").agg(F.max("ts").alias("last_seen"))
-    today = (d.where(F.col("event_date") == F.lit(str(day)).cast("date"))
-             .groupBy("hostname").agg(
-                 F.max(F.coalesce((F.col("metricset") == catalog.UPTIME_SET) & (F.col("aim_of_use") == catalog.PROD),
-                                  F.lit(False))).alias("_prod")))
-    last_purpose = (d.where(F.col("metricset") == catalog.UPTIME_SET).groupBy("hostname")
-                    .agg(F.max_by("aim_of_use", F.struct("ts", "sample_id")).alias("last_purpose")))
-    j = cand.join(today, "hostname", "left").where(~F.coalesce(F.col("_prod"), F.lit(False)))
-    j = j.withColumn("reason", F.when(F.col("_prod").isNull(), F.lit("silent")).otherwise(F.lit("not_prod")))
-    return j.join(last_purpose, "hostname", "left").select("hostname", "last_seen", "reason", "last_purpose")
+    uptime = F.col("metricset") == catalog.UPTIME_SET
+    recent = F.col("metricset").isin(*catalog.FEATURE_SETS) & (F.col("ts") >= ts_lit(bound))
+    today = F.col("event_date") == F.lit(str(day)).cast("date")
+    prod = F.coalesce(uptime & (F.col("aim_of_use") == catalog.PROD), F.lit(False))
+    seen = d.groupBy("hostname").agg(
+        F.max(F.when(recent, F.col("ts"))).alias("last_seen"), F.max(F.when(today, prod)).alias("_prod"),
+        F.max_by("aim_of_use", F.when(uptime, F.struct("ts", "sample_id"))).alias("last_purpose"))
+    return seen.where(F.col("last_seen").isNotNull() & ~F.coalesce(F.col("_prod"), F.lit(False))).select(
+        "hostname", "last_seen", F.when(F.col("_prod").isNull(), "silent").otherwise("not_prod").alias("reason"),
+        "last_purpose")
 
 
 def host_purpose_changes(metric_docs: DataFrame) -> DataFrame:

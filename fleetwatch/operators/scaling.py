@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions import catalog
 from fleetwatch.functions.columns import is_finite
 from fleetwatch.operators.documents import set_names
 
@@ -66,7 +65,3 @@ def standardize(rows: DataFrame, scalers: DataFrame, keep: list[str] | None = No
     scaled = F.transform(F.sequence(F.lit(0), F.size("_x") - 1),
                          lambda i: (F.col("_x")[i] - F.col("mean")[i]) / F.col("scale")[i])
     return j.select(*SERIES, "sample_id", "ts", "minute", *keep, scaled.alias("scaled"))
-
-
-def n_features(feature_set: str) -> int:
-    return catalog.set_width(feature_set)
