@@ -27,6 +27,16 @@ def test_a_document_is_its_first_copy_even_when_filtered(spark):
     assert [tuple(r) for r in hosts.active_hosts(docs, "2026-11-30").collect()] == [("h", 1)]
 
 
+def test_silent_hosts(spark):
+    rows = [doc("1", "prod", "cpu", at(29), at(29, 1)), doc("2", "prod", "uptime", at(30), at(30, 1), "PROD"),
+            doc("3", "gone", "cpu", at(28), at(28, 1)), doc("4", "gone", "uptime", at(28), at(28, 1), "PROD"),
+            doc("5", "unnamed", "load", at(29), at(29, 1)), doc("6", "unnamed", "uptime", at(30), at(30, 1)),
+            doc("7", "mute", "uptime", at(30), at(30, 1), "TEST")]
+    found = hosts.silent_hosts(spark.createDataFrame(rows, DOCS), at(30, 12)).orderBy("hostname").collect()
+    assert [(r["hostname"], r["last_seen"].day, r["reason"], r["last_purpose"]) for r in found] == [
+        ("gone", 28, "silent", "PROD"), ("unnamed", 29, "not_prod", None)]
+
+
 def test_cap_loss(spark):
     docs = spark.createDataFrame([doc(str(i), "h", "cpu", at(20 + i), at(20 + i, 1)) for i in range(5)], DOCS)
     row = series.cap_loss(docs, at(30), cap=2).first()
