@@ -47,6 +47,18 @@ def test_similar_documents(spark):
     assert jaccard_join.similar_documents(frame.limit(0)).count() == 0
 
 
+def test_similar_documents_that_share_an_id(spark):
+    random.seed(3)
+    base = some_text(100)
+    near, other = " ".join([*base[:-1], "edited"]), " ".join(some_text(100))
+    base = " ".join(base)
+    for shared in (None, 7):
+        docs = [(shared, base), (shared, near), (shared, near), (shared, other), (8, base)]
+        found = jaccard_join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+        assert sorted(r["n_links"] for r in found if r["doc_id"] == shared) == [0, 3, 3, 3]
+        assert [(r["class_id"], r["n_links"]) for r in found if r["doc_id"] == 8] == [(shared, 3)]
+
+
 def test_contaminated(spark):
     random.seed(3)
     items = [(i, " ".join(some_text(n))) for i, n in enumerate([15, 30, 45, 45, 60, 3])] + [(6, None), (7, "")]
