@@ -25,8 +25,9 @@ SPECIAL = (("<|endoftext|>", 50256),)
 #: Id that ends every document.
 END = 1
 SEQUENCE = 2048
-#: Slices in which pieces of one length are ranked, so that a common length is spread over tasks.
-SLICES = 256
+#: Pieces of one length are ranked in slices, so that a common length is spread over tasks: so many
+#: slices, and one more for every SLICE_ROWS pieces.
+SLICES, SLICE_ROWS = 256, 1_000_000
 
 
 def pieces(docs: DataFrame, size: int = SEQUENCE, vocabulary: str = VOCABULARY,
@@ -92,7 +93,8 @@ def pack(docs: DataFrame, size: int = SEQUENCE, vocabulary: str = VOCABULARY, fo
     histogram = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
     rows = plan(histogram, size)
 
-    cut = cut.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(SLICES)))
+    slices = SLICES + max(histogram.values(), default=0) // SLICE_ROWS
+    cut = cut.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(slices)))
     before = (cut.groupBy("length", "slice").count()
               .withColumn("before", F.sum("count").over(
                   Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)))

@@ -10,6 +10,8 @@ from functools import lru_cache
 
 #: Split pattern of the byte-level vocabulary.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the pattern can't take at once: its look-ahead needs stack for every character.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,10 +33,29 @@ class ByteTokens:
                                           special_tokens=self.special)
 
     def ids(self, text: str) -> list[int]:
+        if len(text) >= 10_000 and LONG_SPACE.search(text):
+            return self._spaced(text)
         if any(s in text for s in self.special):
             return self.encoding.encode(text, allowed_special="all")
         return self.encoding.encode_ordinary(text)
 
+    def _spaced(self, text: str) -> list[int]:
+        """The ids of a text with very long white space, which is one piece of
+        the split but for its last character if more text follows."""
+        out: list[int] = []
+        for part in re.split("(" + "|".join(map(re.escape, self.special)) + ")", text) if self.special else [text]:
+            if part in self.special:
+                out.append(self.special[part])
+                continue
+            at = 0
+            for m in LONG_SPACE.finditer(part):
+                end = m.end() - (m.end() < len(part))
+                out += self.encoding.encode_ordinary(part[at:m.start()])
+                out += self.encoding._encode_single_piece(part[m.start():end])
+                at = end
+            out += self.encoding.encode_ordinary(part[at:])
+        return out
+
     def packed(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers, concatenated."""
         return array("I", self.ids(text)).tobytes()
