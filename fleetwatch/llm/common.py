@@ -65,6 +65,33 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Most bits of a membership filter: 32 MB, whatever the number of keys.
+FILTER_BITS = 2 ** 28
+
+
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``key`` may be among ``keys`` (one
+    column, no nulls), and those whose key surely isn't.  The second part needs
+    no join, so its texts stay where they are.  Keys are marked in a bitmap of
+    16 bits a key and ``FILTER_BITS`` at most; it only gets less selective with
+    more keys.  ``keys`` is read twice and should be a stored table."""
+    bits = min(FILTER_BITS, 16 * keys.count() + 1)
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(bits)) + 1
+
+    at = place(keys.columns[0])
+    marked = keys.groupBy(F.bitmap_bucket_number(at).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_marks"))
+    found = rows.withColumn("_at", place(key)).join(
+        F.broadcast(marked), F.bitmap_bucket_number("_at") == F.col("_bucket"), "left")
+    bit = F.bitmap_bit_position("_at").cast("int")
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = F.coalesce(F.expr("shiftright(_byte, _bit % 8) & 1") == 1, F.lit(False))
+    found = found.withColumn("_byte", byte).withColumn("_bit", bit).withColumn("_maybe", maybe)
+    return tuple(found.where(c).select(*rows.columns) for c in (F.col("_maybe"), ~F.col("_maybe")))
+
+
 def document_key() -> list:
     """Columns that identify a document: its id and a digest of its text.  Rows
     that repeat both are one document; a null id counts as the smallest."""

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.common import map_batches, mix64, save
+from fleetwatch.llm.common import map_batches, mix64, save, split_by_keys
 from fleetwatch.llm.graph import components
 from fleetwatch.llm.quality_rules import at_most
 from fleetwatch.llm.repeats import compressed, unpacked
@@ -158,10 +158,12 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     near = components(bands.join(shared, "band").where("node > m").select(F.col("node").alias("a"), F.col("m").alias("b")))
 
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    wanted = near.join(sizes, "component").join(nodes.drop("bands"), "node")
-    # repeated rows go while the texts are still packed and lie where the join left them
+    wanted = save(near.join(sizes, "component").join(nodes.drop("bands"), "node"), "neighbours")
+    # texts without neighbours stay where they are; repeated rows go while the texts are still
+    # packed and lie where the join left them
     row = ["first_id", "text_key"]
-    texts = map_batches(docs.withColumnRenamed("doc_id", "first_id"), compressed,
+    asked, _ = split_by_keys(docs, "doc_id", wanted.select("first_id"))
+    texts = map_batches(asked.withColumnRenamed("doc_id", "first_id"), compressed,
                         "first_id long, text binary, text_key long").join(wanted, row).dropDuplicates(row)
     members = (map_batches(texts.select("node", "copies", "component", "blocks", "text"), _shingles,
                            "node long, copies long, component long, blocks int, shingles binary, signature binary")
@@ -187,8 +189,13 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
 def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs``, unchanged, without those similar to one of smaller
     doc_id; rows that repeat both id and text stay once."""
-    classes = save(similar_documents(docs, similarity), "classes")
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id").count()
-    kept = docs.alias("d").join(first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left_semi")
-    repeated = first.where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+    classes = save(similar_documents(docs, similarity).select(
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.coalesce("class_id", F.lit(NO_ID)).alias("_class")), "classes")
+    # only documents that go, or whose id occurs again, are brought together with their classes
+    doubtful = save(classes.groupBy("_id").agg(F.count("*").alias("n"), F.count_if(F.col("_id") == F.col("_class")).alias("first"))
+                    .where("n > 1 or first = 0"), "doubtful")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    maybe, sure = split_by_keys(rows, "_id", doubtful.select("_id"))
+    judged = maybe.join(doubtful, "_id", "left").where("first is null or first > 0").dropDuplicates(["_id", "text_key"])
+    return sure.select("row.*").union(judged.select("row.*"))

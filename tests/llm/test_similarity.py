@@ -3,6 +3,7 @@
 import random
 
 from fleetwatch.llm import decontamination, jaccard_join
+from fleetwatch.llm.common import split_by_keys
 
 
 def some_text(n: int) -> list[str]:
@@ -42,11 +43,22 @@ def test_similar_documents(spark):
     for block in (250, 4):  # the second splits the larger groups
         got = jaccard_join.similar_documents(frame, block=block).collect()
         assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in got} == want
-    kept = jaccard_join.one_of_each(frame.union(frame)).collect()
+    clashing = frame.selectExpr("*", "1 as first", "2 as n", "3 as text_key", "4 as _id", "5 as row")
+    kept = jaccard_join.one_of_each(clashing.union(clashing)).collect()
+    assert kept[0].asDict().items() >= {"first": 1, "n": 2, "text_key": 3, "_id": 4, "row": 5}.items()
     assert sorted(r["doc_id"] for r in kept) == sorted(i for i in want if want[i][0] == i)
     assert jaccard_join.similar_documents(frame.limit(0)).count() == 0
 
 
+def test_split_by_keys(spark):
+    rows, keys = spark.range(-5000, 100_000).withColumnRenamed("id", "k"), spark.range(0, 60_000, 7)
+    maybe, sure = split_by_keys(rows, "k", keys)
+    assert maybe.join(keys, maybe["k"] == keys["id"]).count() == keys.count()
+    # one other row in 16 meets a marked bit
+    assert maybe.count() < keys.count() + rows.count() / 14 and maybe.count() + sure.count() == rows.count()
+    assert split_by_keys(rows, "k", keys.limit(0))[1].count() == rows.count()
+
+
 def test_similar_documents_that_share_an_id(spark):
     random.seed(3)
     base = some_text(100)
