@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch import session
 from fleetwatch.functions import catalog
-from fleetwatch.functions.columns import as_date, lookback_bound
+from fleetwatch.functions.columns import as_date, as_timestamp, lookback_bound, ts_lit
 from fleetwatch.operators import align, alerts, documents, forest, hosts, quality, reports, scaling, series
 from fleetwatch.plans import modeling, report, scoring, training
 from fleetwatch.sources import sinks, tables
@@ -452,7 +452,6 @@ def anomaly_episodes(spark, data_dir, gap_minutes=5):
 
 
 def top_anomalous_hosts(spark, data_dir, as_of=AS_OF, days=7, k=10):
-    from fleetwatch.functions.columns import as_timestamp
     t = as_timestamp(as_of)
     rows = reports.restrict(_deduped(spark, data_dir), start=t - dt.timedelta(days=days), end=t)
     return reports.top_anomalous_hosts(reports.score_series(rows), k)
@@ -530,6 +529,26 @@ def alert_retention(spark, data_dir, as_of=AS_OF, days=catalog.RETENTION_DAYS):
     return out
 
 
+def alert_store_repair(spark, data_dir, as_of=AS_OF, days=catalog.RETENTION_DAYS):
+    """Expire old alerts and give each store what only the other holds."""
+    return sinks.repair_alerts(_open_stores(spark, data_dir, _run_root(spark, "alert_store_repair")), as_of, days)
+
+
+def fleet_overview(spark, data_dir, as_of=AS_OF, days=7):
+    """One line per host for administrators, over the last ``days`` days."""
+    end = as_timestamp(as_of)
+    start = end - dt.timedelta(days=days)
+
+    def recent(column):
+        return (F.col(column) >= ts_lit(start)) & (F.col(column) < ts_lit(end))
+
+    docs = _docs(spark, data_dir)
+    samples = documents.documents(docs, where=F.col("metricset.name").isin(*catalog.FEATURE_SETS) & recent("event_time"))
+    alerts_ = _stores(spark, data_dir)["alert_store_1"].where((F.col("status") == -1) & recent("DATETIME"))
+    return reports.fleet_overview(samples, hosts.active_hosts(docs, as_date(as_of)),
+                                  _deduped(spark, data_dir).where(recent("event_time")), alerts_)
+
+
 # ------------------------------------------------------------ landing
 
 def metric_ingest(spark, data_dir):

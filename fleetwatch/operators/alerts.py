@@ -34,17 +34,21 @@ def alert_repeats(alerts: DataFrame) -> DataFrame:
     return g.where(F.col("n_rows") >= 2)
 
 
-def alert_store_drift(alerts: DataFrame, first: str = "alert_store_1", second: str = "alert_store_2") -> DataFrame:
-    """Rows one store holds and the other does not.  Rows match on (host,
-    feature, score); within a match group the i-th rows of the two stores
-    (by DATETIME, nulls first, then id) pair up."""
+def unpaired(alerts: DataFrame) -> DataFrame:
+    """Alerts of two stores that only one of them holds.  Rows match on (host,
+    feature, score), nulls included; within a match group the i-th rows of the
+    two stores (by DATETIME, nulls first, then id) pair up."""
     key = ["hostname", "feature", "score"]
-    w = Window.partitionBy("store", *key).orderBy(F.col("DATETIME").asc_nulls_first(), F.col("id"))
-    numbered = alerts.where(F.col("store").isin(first, second)).withColumn("_i", F.row_number().over(w))
-    counterpart = numbered.select(
-        F.when(F.col("store") == first, F.lit(second)).otherwise(F.lit(first)).alias("store"), *key, "_i")
-    unpaired = numbered.join(counterpart, ["store", *key, "_i"], "left_anti")
-    return unpaired.select("store", "id", "hostname", "feature", "score", "DATETIME")
+    order = Window.partitionBy("store", *key).orderBy(F.col("DATETIME").asc_nulls_first(), F.col("id"))
+    numbered = alerts.repartition(*key).withColumn("_i", F.row_number().over(order))
+    pairs = F.count(F.lit(1)).over(Window.partitionBy(*key, "_i"))
+    return numbered.withColumn("_n", pairs).where("_n = 1").drop("_i", "_n")
+
+
+def alert_store_drift(alerts: DataFrame, first: str = "alert_store_1", second: str = "alert_store_2") -> DataFrame:
+    """Rows one store holds and the other does not."""
+    return unpaired(alerts.where(F.col("store").isin(first, second))).select(
+        "store", "id", "hostname", "feature", "score", "DATETIME")
 
 
 def open_alert_digest(alerts: DataFrame, as_of, hours: int = 24) -> DataFrame:

@@ -176,3 +176,23 @@ def score_json(scores: DataFrame) -> DataFrame:
         F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("event_time"),
         *[F.col(c) for c in score_columns()]))
     return scores.select("index_name", "hostname", "event_time", doc.alias("doc"))
+
+
+def fleet_overview(samples: DataFrame, active: DataFrame, scores: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row per host that is active or has samples, scores or alerts: when
+    it last reported and was scored, and how often it was anomalous.  The
+    inputs are cut to the window already; each is reduced to a row per host
+    before they meet."""
+    odd = F.greatest(*[F.coalesce((F.col(f"{s}_label") == -1).cast("int"), F.lit(0)) for s in catalog.MODEL_SETS])
+    parts = [
+        active.select("hostname", F.lit(True).alias("is_active")),
+        samples.groupBy("hostname").agg(F.max("ts").alias("last_sample")),
+        scores.groupBy("hostname").agg(F.max("event_time").alias("last_scored"), F.count(F.lit(1)).alias("n_scored"),
+                                       F.sum(odd).alias("n_anomalous")),
+        alerts.groupBy("hostname").agg(F.count(F.lit(1)).alias("n_alerts"), F.min("score").alias("worst_score"))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.join(p, "hostname", "full")
+    return out.where("hostname is not null").select(
+        "hostname", F.coalesce("is_active", F.lit(False)).alias("is_active"), "last_sample", "last_scored",
+        *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_scored", "n_anomalous", "n_alerts")], "worst_score")

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from fleetwatch.operators import documents, hosts, series
+from fleetwatch.functions import catalog
+from fleetwatch.operators import documents, hosts, reports, series
 from fleetwatch.sources import sinks
 from fleetwatch.sources.store import AlertStore, VersionedTable
 
@@ -76,3 +77,31 @@ def test_scores_across_midnight_are_stored_once(spark, tmp_path):
 def test_nothing_quarantined(spark, tmp_path):
     verdicts = sinks.ingest_verdicts(spark.createDataFrame([doc("a", "h", "cpu", at(30), at(30, 1))], DOCS))
     assert sinks.read_landed(spark, *sinks.land(verdicts, str(tmp_path))).count() == 1
+
+
+def test_repaired_stores_hold_the_same_alerts(spark, tmp_path):
+    schema = "id long, hostname string, feature string, status int, score double, DATETIME timestamp"
+    first = [(1, "h", "cpu", -1, -0.2, at(1)), (2, "h", "cpu", -1, -0.2, at(2)), (3, None, "load", -1, -0.3, None)]
+    second = [(1, "h", "cpu", -1, -0.2, at(1)), (2, "g", "ALL", -1, -0.4, at(3)), (3, "g", "ALL", -1, -0.4, at(1, 1)),
+              (4, None, "load", -1, -0.3, None)]
+    old = (9, "old", "cpu", -1, -0.5, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    stores = {n: sinks.open_alert_store(spark, str(tmp_path / n), spark.createDataFrame([*rows, old], schema))
+              for n, rows in (("one", first), ("two", second))}
+    for _ in range(2):
+        found = sinks.repair_alerts(stores, at(30))
+        held = [sorted((str(r["hostname"]), r["feature"], r["score"]) for r in st.read().collect()) for st in stores.values()]
+        assert found.count() == 10 and len(held[0]) == 5 and held[0] == held[1]
+        assert all(st.read().select("id").distinct().count() == 5 for st in stores.values())
+
+
+def test_fleet_overview(spark):
+    labels = ", ".join(f"{s}_label int" for s in catalog.MODEL_SETS)
+    samples = spark.createDataFrame([("a", at(29)), ("a", at(30)), ("b", at(28))], "hostname string, ts timestamp")
+    active = spark.createDataFrame([("a", 1), ("new", 1)], "hostname string, n_docs long")
+    scores = spark.createDataFrame([("a", at(29), 1, -1, 1, 1, 1, -1), ("a", at(28), 1, 1, 1, None, 1, 1)],
+                                   f"hostname string, event_time timestamp, {labels}")
+    alerts = spark.createDataFrame([("c", -0.2), ("c", -0.4), (None, -0.9)], "hostname string, score double")
+    found = reports.fleet_overview(samples, active, scores, alerts).orderBy("hostname").collect()
+    assert [(r["hostname"], r["is_active"], r["n_scored"], r["n_anomalous"], r["n_alerts"], r["worst_score"]) for r in found] == [
+        ("a", True, 2, 1, 0, None), ("b", False, 0, 0, 0, None), ("c", False, 0, 0, 2, -0.4), ("new", True, 0, 0, 0, None)]
+    assert found[0]["last_sample"].day == 30 and found[0]["last_scored"].day == 29
