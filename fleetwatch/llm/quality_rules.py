@@ -1,24 +1,29 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Every document gets a few measures (symbols, repetition, capitals, insults).
-A rule rejects documents whose measure exceeds a cutoff.  For each stratum of
+Every document gets a few measures (symbols, repetition, capitals, toxic words).
+A rule rejects documents whose measure exceeds a cutoff.  Which words are toxic
+is learned per language from the labels: those that stand in more toxic
+documents than chance explains.  For each stratum of
 documents, labelled good documents decide how strict each rule may be: the
 exact binomial test must show that the rule rejects at most a stated share of
 good documents.  Cutoffs of one rule are tested in a fixed order, from lax to
 strict, until one fails, which needs no correction; the error probability is
-divided among the rules and strata (Bonferroni).  A stratum with too few labels
+divided among the rules and strata (Bonferroni).  Good documents that taught the
+toxic words take no part in these tests.  A stratum with too few labels
 to prove anything keeps its documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from math import exp, lgamma, log, log1p
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.common import save, text_function
+from fleetwatch.llm.common import save, schema_of, split_by_keys, text_function
 
 #: Rule to its cutoffs, from lax to strict.  Shares refer to the characters or words of a text.
 RULES = {
@@ -26,12 +31,16 @@ RULES = {
     "repeat_share": (0.5, 0.4, 0.3, 0.2, 0.15),
     "line_share": (0.8, 0.6, 0.4, 0.3),
     "capital_share": (0.8, 0.6, 0.4, 0.3),
-    "insult_count": (20.0, 10.0, 5.0, 3.0, 2.0, 1.0),
+    "toxic_share": (0.1, 0.05, 0.03, 0.02, 0.01, 0.005),
 }
 #: Most good documents that one rule may reject, and the chance that any cutoff breaks this.
 FALSE_REJECTIONS, ERROR = 0.01, 0.05
 
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: One good document in so many teaches toxic words; the others prove the cutoffs.
+TEACHING = 4
+#: Documents in which a word must stand to be judged.
+FREQUENT = 5
+WORD = re.compile(r"[^\W\d_]+")
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 _CAPITALS = bytes(range(65, 91))
@@ -44,8 +53,8 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
             + ", ".join(f"{r} double" for r in RULES))
 
 
-def measure(text: str) -> tuple:
-    """The values of ``MEASURES`` for one text."""
+def measure(text: str, toxic: frozenset = frozenset()) -> tuple:
+    """The values of ``MEASURES`` for one text, given its language's toxic words."""
     raw = text.encode("utf-8", "replace")
     words = raw.split()  # bytes split at SPACES only
     n = len(words)
@@ -69,16 +78,51 @@ def measure(text: str) -> tuple:
                 repeated += i + 3 - max(covered, i)
                 covered = i + 3
 
-    lower = raw.lower()
-    insults = sum(lower.count(w.encode()) for w in INSULTS)
+    hits = sum(map(toxic.__contains__, WORD.findall(text.lower()))) if toxic else 0
     capitals = len(raw) - len(raw.translate(None, _CAPITALS))
     return (n, chars, symbols, repeated_lines, repeated, symbols / chars, repeated / n, repeated_lines / len(lines),
-            capitals / chars, float(insults))
+            capitals / chars, hits / n)
 
 
-def measures(text: Column) -> Column:
+def measures(toxic: dict[str, frozenset]) -> Column:
     """The measures of whole texts (null: empty), as a struct."""
-    return text_function(measure, MEASURES)(text)
+    schema = schema_of(MEASURES)
+
+    def run(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([measure(t or "", toxic.get(x, frozenset())) for t, x in zip(texts, languages)],
+                            columns=schema.names)
+
+    return F.pandas_udf(run, schema).asNondeterministic()("text", stratum())
+
+
+def judged_labels(labels: DataFrame) -> DataFrame:
+    """One row per labelled document: whether it is toxic, whether it is good
+    (every label says quality 1 and none says toxic), and whether it teaches
+    toxic words.  Good documents that don't teach prove the cutoffs."""
+    good = F.coalesce(F.expr("q = 1 and t = 0"), F.lit(False))
+    return (labels.where("doc_id is not null").groupBy("doc_id")
+            .agg(F.min("quality").alias("q"), F.max(F.coalesce("toxic", F.lit(0))).alias("t"))
+            .select("doc_id", (F.col("t") > 0).alias("toxic"), good.alias("good"),
+                    (~good | (F.pmod(F.xxhash64("doc_id", F.lit("teaches")), F.lit(TEACHING)) == 0)).alias("teaches")))
+
+
+def toxic_words(docs: DataFrame, judged: DataFrame) -> dict[str, frozenset]:
+    """The toxic words of each language.  A word counts as toxic if so many of
+    the documents that have it are toxic that, by the Chernoff bound, less than
+    one word of the language would get there by chance."""
+    teachers = save(judged.where("teaches").select("doc_id", "toxic"), "quality-teachers")
+    asked, _ = split_by_keys(docs.select("doc_id", "text", stratum()), "doc_id", teachers.select("doc_id"))
+    # the empty word stands in every document and so counts them
+    found = text_function(lambda text: ([*{"", *WORD.findall(text.lower())}],), "words array<string>")
+    counts = save(asked.select("doc_id", "stratum", found("text")["words"].alias("words")).join(teachers, "doc_id")
+                  .select("stratum", "toxic", F.explode("words").alias("word")).groupBy("stratum", "word")
+                  .agg(F.count("*").alias("n"), F.count_if("toxic").alias("t")).where(F.col("n") >= FREQUENT), "quality-words")
+    totals = counts.groupBy("stratum").agg(F.max(F.when(F.col("word") == "", F.col("t") / F.col("n"))).alias("p"),
+                                           F.count("*").alias("words"))
+    surprise = F.expr("n * (q * ln(q / p) + if(q < 1, (1 - q) * ln((1 - q) / (1 - p)), 0))")
+    learned = (counts.join(totals, "stratum").withColumn("q", F.col("t") / F.col("n")).where("q > p and p > 0")
+               .where(surprise > F.log("words")).groupBy("stratum").agg(F.collect_list("word").alias("words")))
+    return {r["stratum"]: frozenset(r["words"]) for r in learned.collect()}
 
 
 def at_most(rejected: int, good: int, share: float) -> float:
@@ -90,13 +134,12 @@ def at_most(rejected: int, good: int, share: float) -> float:
                             + k * log(share) + (good - k) * log1p(-share)) for k in range(rejected + 1)))
 
 
-def cutoffs(measured: DataFrame, labels: DataFrame, rules: dict = RULES,
+def cutoffs(measured: DataFrame, judged: DataFrame, rules: dict = RULES,
             false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
     """One row per stratum with the strictest proven cutoff of each rule, or
-    null.  ``measured`` has doc_id, stratum and a column per rule; a document is
-    good if every label of it says quality 1 and none says toxic."""
-    good = (labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max(F.coalesce("toxic", F.lit(0))).alias("t"))
-            .where("q = 1 and t = 0").select("doc_id"))
+    null.  ``measured`` has doc_id, stratum and a column per rule; ``judged``
+    comes from ``judged_labels``."""
+    good = judged.where("good and not teaches").select("doc_id")
     over = [F.count_if(F.col(r) > c).alias(f"{r}_{i}") for r, cuts in rules.items() for i, c in enumerate(cuts)]
     counted = measured.join(good, "doc_id", "left_semi").groupBy("stratum").agg(F.count("*").alias("good"), *over)
     strata = F.expr("count(*) over (partition by 1)")
@@ -113,7 +156,6 @@ def cutoffs(measured: DataFrame, labels: DataFrame, rules: dict = RULES,
                         break
                     best = cut
                 out.append(best)
-            import pandas as pd
             return pd.Series(out, dtype="float64")
 
         return F.pandas_udf(choose, "double")("good", "strata", *[f"{rule}_{i}" for i in range(len(cuts))])
@@ -143,23 +185,28 @@ def stratum() -> Column:
     return F.coalesce("lang", F.lit("")).alias("stratum")
 
 
+def _measured(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, frozenset]]:
+    """The measures of every document, the judged labels and the toxic words."""
+    judged = save(judged_labels(labels), "quality-labels")
+    toxic = toxic_words(docs, judged)
+    return save(docs.select("doc_id", stratum(), measures(toxic).alias("m"))
+                .select("doc_id", "stratum", "m.*"), "quality-measures"), judged, toxic
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """One row per row of ``docs`` with its counts, ``base_failed`` and
     ``kept``.  Without labels only the base rules reject."""
-    measured = save(docs.select("doc_id", stratum(), measures(F.col("text")).alias("m"))
-                    .select("doc_id", "stratum", "m.*"), "quality-measures")
-    return judge(measured, cutoffs(measured, labels, **options)).select(
+    measured, judged, _ = _measured(docs, labels)
+    return judge(measured, cutoffs(measured, judged, **options)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *RULES)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, that the rules keep."""
-    columns = docs.columns
-    measured = save(docs.select("doc_id", stratum(), measures(F.col("text")).alias("m"))
-                    .select("doc_id", "stratum", "m.*"), "quality-measures")
-    chosen = cutoffs(measured, labels, **options)
-    row = F.struct(*[F.col(c) for c in columns])
-    judged = judge(docs.select(row.alias("row"), stratum(), measures(F.col("text")).alias("m"))
-                   .select("row", "stratum", "m.*"), chosen)
-    return judged.where("kept").select("row.*")
+    measured, judged, toxic = _measured(docs, labels)
+    chosen = cutoffs(measured, judged, **options)
+    row = F.struct(*[F.col(c) for c in docs.columns])
+    verdicts = judge(docs.select(row.alias("row"), stratum(), measures(toxic).alias("m"))
+                     .select("row", "stratum", "m.*"), chosen)
+    return verdicts.where("kept").select("row.*")
