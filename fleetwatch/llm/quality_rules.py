@@ -3,14 +3,15 @@
 Every document gets a few measures (symbols, repetition, capitals, toxic words).
 A rule rejects documents whose measure exceeds a cutoff.  Which words are toxic
 is learned per language from the labels: those that stand in more toxic
-documents than chance explains.  For each stratum of
-documents, labelled good documents decide how strict each rule may be: the
+documents than chance explains.  For each stratum of documents,
+labelled good documents decide how strict each rule may be: the
 exact binomial test must show that the rule rejects at most a stated share of
 good documents.  Cutoffs of one rule are tested in a fixed order, from lax to
 strict, until one fails, which needs no correction; the error probability is
 divided among the rules and strata (Bonferroni).  Good documents that taught the
-toxic words take no part in these tests.  A stratum with too few labels
-to prove anything keeps its documents.
+toxic words take no part in these tests.  The number of labels alone decides
+which share is tested: the smallest that so many could prove.  A stratum with too
+few labels for any keeps its documents, but for the base rules.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections import Counter
 from math import exp, lgamma, log, log1p
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.common import save, schema_of, split_by_keys, text_function
@@ -33,8 +34,9 @@ RULES = {
     "capital_share": (0.8, 0.6, 0.4, 0.3),
     "toxic_share": (0.1, 0.05, 0.03, 0.02, 0.01, 0.005),
 }
-#: Most good documents that one rule may reject, and the chance that any cutoff breaks this.
-FALSE_REJECTIONS, ERROR = 0.01, 0.05
+#: Most good documents that one rule may reject, where labels suffice to prove it and where they don't, and the
+#: chance that any cutoff breaks this.
+FALSE_REJECTIONS, ERROR = (0.01, 0.05), 0.05
 
 #: One good document in so many teaches toxic words; the others prove the cutoffs.
 TEACHING = 4
@@ -135,33 +137,39 @@ def at_most(rejected: int, good: int, share: float) -> float:
 
 
 def cutoffs(measured: DataFrame, judged: DataFrame, rules: dict = RULES,
-            false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
-    """One row per stratum with the strictest proven cutoff of each rule, or
-    null.  ``measured`` has doc_id, stratum and a column per rule; ``judged``
+            false_rejections: tuple[float, ...] = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
+    """One row per stratum with its number of good documents, the share of them
+    that a rule may reject (null: too few to prove any of ``false_rejections``)
+    and the strictest proven cutoff of each rule, or null.  ``measured`` has doc_id, stratum and a column per rule; ``judged``
     comes from ``judged_labels``."""
     good = judged.where("good and not teaches").select("doc_id")
     over = [F.count_if(F.col(r) > c).alias(f"{r}_{i}") for r, cuts in rules.items() for i, c in enumerate(cuts)]
     counted = measured.join(good, "doc_id", "left_semi").groupBy("stratum").agg(F.count("*").alias("good"), *over)
-    strata = F.expr("count(*) over (partition by 1)")
+    # the error is divided among the strata that can prove something: the largest ones, as many as suffice
+    provable = lambda share, strata: F.col("good") * log1p(-share) <= log(error / len(rules)) - F.log(strata)
+    ranked = counted.withColumn("rank", F.expr("row_number() over (partition by 1 order by good desc)"))
+    tested = ranked.withColumn("strata", F.max(F.when(provable(max(false_rejections), F.col("rank")), F.col("rank")))
+                               .over(Window.partitionBy(F.lit(1))))
+    limit = F.coalesce(*[F.when(provable(x, F.col("strata")), F.lit(x)) for x in sorted(false_rejections)])
 
     def strictest(rule: str) -> Column:
         cuts = rules[rule]
 
-        def choose(good, tests, *rejected):
+        def choose(good, limits, tests, *rejected):
             out = []
-            for n, m, *ks in zip(good, tests, *rejected):
+            for n, share, m, *ks in zip(good, limits, tests, *rejected):
                 best = None
-                for cut, k in zip(cuts, ks):
-                    if at_most(int(k), int(n), false_rejections) > error / (len(rules) * int(m)):
+                for cut, k in zip(cuts, ks) if share > 0 else ():
+                    if at_most(int(k), int(n), share) > error / (len(rules) * int(m)):
                         break
                     best = cut
                 out.append(best)
             return pd.Series(out, dtype="float64")
 
-        return F.pandas_udf(choose, "double")("good", "strata", *[f"{rule}_{i}" for i in range(len(cuts))])
+        return F.pandas_udf(choose, "double")("good", "false_rejections", "strata", *[f"{rule}_{i}" for i in range(len(cuts))])
 
-    return (counted.withColumn("strata", strata)
-            .select("stratum", "good", *[strictest(r).alias(f"{r}_cutoff") for r in rules]))
+    return tested.withColumn("false_rejections", limit).select(
+        "stratum", "good", "false_rejections", *[strictest(r).alias(f"{r}_cutoff") for r in rules])
 
 
 def judge(measured: DataFrame, chosen: DataFrame, rules: dict = RULES) -> DataFrame:
