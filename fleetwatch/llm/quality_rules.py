@@ -12,6 +12,10 @@ divided among the rules and strata (Bonferroni).  Good documents that taught the
 toxic words take no part in these tests.  The number of labels alone decides
 which share is tested: the smallest that so many could prove.  A stratum with too
 few labels for any keeps its documents, but for the base rules.
+
+Strata are languages, and within them classes of length, so that long documents
+have a bound of their own.  A class with too few labels for any share takes the
+cutoffs of its language, whose bound then holds for the language as a whole.
 """
 
 from __future__ import annotations
@@ -51,6 +55,8 @@ _CAPITALS = bytes(range(65, 91))
 FEW_STRATA = 10_000
 
 MIN_WORDS = 50
+#: Numbers of words that part the classes of length, and the mark of all classes together.
+LENGTHS, ALL = (500, 2000), -1
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             + ", ".join(f"{r} double" for r in RULES))
 
@@ -97,6 +103,10 @@ def measures(toxic: dict[str, frozenset]) -> Column:
     return F.pandas_udf(run, schema).asNondeterministic()("text", stratum())
 
 
+def length_class() -> Column:
+    return sum((F.col("m.n_words") > n).cast("int") for n in LENGTHS).alias("length")
+
+
 def judged_labels(labels: DataFrame) -> DataFrame:
     """One row per labelled document: whether it is toxic, whether it is good
     (every label says quality 1 and none says toxic), and whether it teaches
@@ -138,16 +148,17 @@ def at_most(rejected: int, good: int, share: float) -> float:
 
 def cutoffs(measured: DataFrame, judged: DataFrame, rules: dict = RULES,
             false_rejections: tuple[float, ...] = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
-    """One row per stratum with its number of good documents, the share of them
+    """One row per stratum and class of length with its number of good documents, the share of them
     that a rule may reject (null: too few to prove any of ``false_rejections``)
-    and the strictest proven cutoff of each rule, or null.  ``measured`` has doc_id, stratum and a column per rule; ``judged``
+    and the strictest proven cutoff of each rule, or null.  ``measured`` has doc_id, stratum, length and a column per rule; ``judged``
     comes from ``judged_labels``."""
     good = judged.where("good and not teaches").select("doc_id")
     over = [F.count_if(F.col(r) > c).alias(f"{r}_{i}") for r, cuts in rules.items() for i, c in enumerate(cuts)]
-    counted = measured.join(good, "doc_id", "left_semi").groupBy("stratum").agg(F.count("*").alias("good"), *over)
+    counted = measured.join(good, "doc_id", "left_semi").withColumn("length", F.explode(F.array(F.lit(ALL), "length"))).groupBy(
+        "stratum", "length").agg(F.count("*").alias("good"), *over)
     # the error is divided among the strata that can prove something: the largest ones, as many as suffice
     provable = lambda share, strata: F.col("good") * log1p(-share) <= log(error / len(rules)) - F.log(strata)
-    ranked = counted.withColumn("rank", F.expr("row_number() over (partition by 1 order by good desc)"))
+    ranked = counted.withColumn("rank", F.expr("row_number() over (partition by 1 order by good desc, stratum, length)"))
     tested = ranked.withColumn("strata", F.max(F.when(provable(max(false_rejections), F.col("rank")), F.col("rank")))
                                .over(Window.partitionBy(F.lit(1))))
     limit = F.coalesce(*[F.when(provable(x, F.col("strata")), F.lit(x)) for x in sorted(false_rejections)])
@@ -168,8 +179,13 @@ def cutoffs(measured: DataFrame, judged: DataFrame, rules: dict = RULES,
 
         return F.pandas_udf(choose, "double")("good", "false_rejections", "strata", *[f"{rule}_{i}" for i in range(len(cuts))])
 
-    return tested.withColumn("false_rejections", limit).select(
-        "stratum", "good", "false_rejections", *[strictest(r).alias(f"{r}_cutoff") for r in rules])
+    proven = tested.withColumn("false_rejections", limit).select(
+        "stratum", "length", F.struct("good", "false_rejections", *[strictest(r).alias(f"{r}_cutoff") for r in rules]).alias("c"))
+    # a language answers for all its classes, and a class that can prove something for itself
+    classes = F.when(F.col("length") == ALL, F.array(*map(F.lit, range(len(LENGTHS) + 1)))).otherwise(F.array("length"))
+    return (proven.where((F.col("length") == ALL) | F.col("c.false_rejections").isNotNull())
+            .select("stratum", F.explode(classes).alias("class"), "length", "c").groupBy("stratum", F.col("class").alias("length"))
+            .agg(F.max_by("c", proven["length"]).alias("c")).select("stratum", "length", "c.*"))
 
 
 def judge(measured: DataFrame, chosen: DataFrame, rules: dict = RULES) -> DataFrame:
@@ -184,7 +200,7 @@ def judge(measured: DataFrame, chosen: DataFrame, rules: dict = RULES) -> DataFr
     rejected = over[0]
     for o in over[1:]:
         rejected = rejected | o
-    return (measured.join(chosen, "stratum", "left").withColumn("base_failed", failed)
+    return (measured.join(chosen, ["stratum", "length"], "left").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & ~rejected))
 
 
@@ -198,7 +214,7 @@ def _measured(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame,
     judged = save(judged_labels(labels), "quality-labels")
     toxic = toxic_words(docs, judged)
     return save(docs.select("doc_id", stratum(), measures(toxic).alias("m"))
-                .select("doc_id", "stratum", "m.*"), "quality-measures"), judged, toxic
+                .select("doc_id", "stratum", length_class(), "m.*"), "quality-measures"), judged, toxic
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
@@ -216,5 +232,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     chosen = cutoffs(measured, judged, **options)
     row = F.struct(*[F.col(c) for c in docs.columns])
     verdicts = judge(docs.select(row.alias("row"), stratum(), measures(toxic).alias("m"))
-                     .select("row", "stratum", "m.*"), chosen)
+                     .select("row", "stratum", length_class(), "m.*"), chosen)
     return verdicts.where("kept").select("row.*")
