@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents.
 
-Each document is read through windows as long as the items, in words.  The
+Each document is read through windows as long as the items, in words; an item
+longer than the document is held against all of it.  The
 SimHash fingerprint of a window is looked up in a multi-index: fingerprints are
 cut into blocks, and two fingerprints within the radius must nearly agree in at
 least one block, so trying every small change of every block misses none.
@@ -107,22 +108,23 @@ class ItemIndex:
         seen, owner = seen[same], self.owner[at[same]]
         best: dict[int, tuple[float, int, int]] = {}
         for length in self.lengths if 0 in owner else np.unique(owner).tolist():
-            if length > len(shingles):
+            size = min(length, len(shingles))
+            if size < similarity * length:
                 break
             shared = np.zeros(len(shingles) + 1, np.int64)
             shared[seen[(owner == length) | (owner == 0)] + 1] = 1
             shared = shared.cumsum()
-            starts = np.flatnonzero(shared[length:] - shared[:-length] >= similarity * length)
+            starts = np.flatnonzero(shared[size:] - shared[:-size] >= similarity * length)
             for part in np.array_split(starts, len(starts) // 10_000 + 1):
-                windows = shingles[part[:, None] + np.arange(length)]
+                windows = shingles[part[:, None] + np.arange(size)]
                 for at, fingerprint, window in zip(part.tolist(), fingerprints(windows), windows):
                     for i in self.close(fingerprint):
                         if len(self.shingles[i]) != length:
                             continue
                         both = sum((Counter(window.tolist()) & self.counts[i]).values())
-                        share = both / (2 * length - both)
+                        share = both / (size + length - both)
                         if share >= similarity and (share, -at) > best.get(i, (0.0, 0, 0))[:2]:
-                            best[i] = (share, -at, length)
+                            best[i] = (share, -at, size)
         return [(self.ids[i], -at, -at + n + SIZE - 1, share) for i, (share, at, n) in sorted(best.items())]
 
 

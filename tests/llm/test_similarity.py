@@ -90,6 +90,15 @@ def test_contaminated(spark):
     assert decontamination.contaminated(frame, bench.limit(0)).count() == 0
 
 
+def test_documents_shorter_than_the_item():
+    random.seed(5)
+    item = some_text(40)
+    index = decontamination.ItemIndex(((1, " ".join(item)), (2, " ".join(some_text(60)))))
+    for a, b in ((0, 39), (1, 40), (2, 38)):
+        assert index.matches(" ".join(item[a:b]), 0.8) == [(1, 0, b - a, (b - a - 4) / 36)]
+    assert index.matches(" ".join(item[:32]), 0.8) == []  # 28 of 36 shingles
+
+
 def test_close_fingerprints_are_all_found():
     random.seed(4)
     index = decontamination.ItemIndex(tuple((i, " ".join(some_text(20))) for i in range(200)))
