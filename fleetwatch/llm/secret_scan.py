@@ -5,7 +5,8 @@ names, cloud access keys and long hexadecimal strings.  Other random strings
 give themselves away by token efficiency: a byte-pair vocabulary packs several
 characters of natural writing into a token, but barely more than one of a
 random string.  Digests and identifiers of a known shape are random too, yet
-no secrets; the efficiency test leaves them out.
+no secrets; the efficiency test leaves them out.  Paths and compounds of short
+words encode badly as a whole, so their parts are judged one by one.
 """
 
 from __future__ import annotations
@@ -33,13 +34,31 @@ ASSIGNED = 6
 STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Characters per token below which a string counts as random.
 EFFICIENCY = 1.9
-#: Digests (MD5, SHA-1, SHA-2) in hexadecimal, UUIDs, plain numbers and paths or compounds without a digit.
+#: Digests (MD5, SHA-1, SHA-2) in hexadecimal, UUIDs and strings without a letter.
 KNOWN = re.compile(r"""[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}
-                       |[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+|[^0-9]+""", re.VERBOSE)
+                       |[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+""", re.VERBOSE)
+
+#: What parts the words of a path or compound.
+SEPARATORS = re.compile(r"[+/_=-]+")
+#: Letters from which a part that isn't a word makes the whole string random.
+ODD_PART = 8
 
 KINDS = ("assign", "access", "hex", "random")
 
 
+def is_random(string: str, tokens: ByteTokens, efficiency: float = EFFICIENCY) -> bool:
+    """Whether a string encodes too badly for writing.  One without a digit is
+    spared if it has several parts, most of its letters stand in words (single
+    tokens, or parts that encode well) and the other parts are short."""
+    if len(string) >= efficiency * len(tokens.ids(string)):
+        return False
+    parts = [p for p in SEPARATORS.split(string) if p]
+    if len(parts) < 2 or any(c.isdigit() for c in string):
+        return True
+    odd = [len(p) for p in parts if (n := len(tokens.ids(p))) > 1 and len(p) < efficiency * n]
+    return 2 * sum(odd) > sum(map(len, parts)) or max(odd, default=0) >= ODD_PART
+
+
 def find_secrets(text: str, tokens: ByteTokens, efficiency: float = EFFICIENCY) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret, sorted; kinds index ``KINDS``.  A
     random string is reported only where no known shape overlaps it."""
@@ -56,7 +75,7 @@ def find_secrets(text: str, tokens: ByteTokens, efficiency: float = EFFICIENCY)
         while at < len(known) and known[at][2] <= m.start():
             at += 1
         if (at == len(known) or known[at][0] >= m.end()) and not KNOWN.fullmatch(m[0]):
-            if len(m[0]) < efficiency * len(tokens.ids(m[0])):
+            if is_random(m[0], tokens, efficiency):
                 spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
