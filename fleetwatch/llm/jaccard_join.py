@@ -26,8 +26,8 @@ from fleetwatch.llm.repeats import compressed, unpacked
 from fleetwatch.llm.shingles import shingle_set
 
 SIMILARITY = 0.8
-#: MinHash values per node, in bands of ROWS: two nodes at the threshold share a band in 99.7 % of cases.
-VALUES, ROWS = 256, 8
+#: MinHash values per node, in bands of ROWS: of 100 million pairs at the threshold, two share no band.
+VALUES, ROWS = 768, 8
 #: Probability of reaching the threshold below which a pair is dropped, and after how many values it is judged.
 TOLERANCE, STEPS = 1e-5, (32, 64, 128, 256)
 #: Nodes of one neighbourhood that are compared in one piece.
@@ -42,13 +42,13 @@ def _permutations() -> tuple[np.ndarray, np.ndarray]:
     return draws[:VALUES, None], draws[VALUES:, None] | np.uint32(1)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """``VALUES`` MinHash values, 16 bits of each."""
+def signature(shingles: np.ndarray, values: int = VALUES) -> np.ndarray:
+    """The first ``values`` MinHash values, 16 bits of each."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    shift, factor = _permutations()
-    best = np.full(VALUES, 2 ** 32 - 1, np.uint32)
-    for i in range(0, len(low), 1024):
-        np.minimum(best, ((low[i:i + 1024] ^ shift) * factor).min(axis=1), out=best)
+    shift, factor = (x[:values] for x in _permutations())
+    best = np.full(values, 2 ** 32 - 1, np.uint32)
+    for i in range(0, len(low), 64):
+        np.minimum(best, ((low[i:i + 64] ^ shift) * factor).min(axis=1), out=best)
     return (mix64(best.astype(np.uint64)) & np.uint64(0xFFFF)).astype("<u2")
 
 
@@ -87,7 +87,7 @@ def _compare(similarity: float):
         group = group.sort_values("node", ignore_index=True)
         node, copies, block = (group[c].to_numpy() for c in ("node", "copies", "block"))
         sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
-        signatures = np.frombuffer(b"".join(group["signature"]), "<u2").reshape(-1, VALUES)
+        signatures = np.frombuffer(b"".join(group["signature"]), "<u2").reshape(-1, STEPS[-1])
         size = np.array([len(s) for s in sets])
         # postings: for every shingle, the nodes that have it
         _, code = np.unique(np.concatenate(sets), return_inverse=True)
@@ -137,7 +137,7 @@ def _compare(similarity: float):
 
 def _shingles(batch: dict) -> dict:
     sets = [shingle_set(unpacked(t)) for t in batch.pop("text")]
-    return batch | {"shingles": [s.tobytes() for s in sets], "signature": [signature(s).tobytes() for s in sets]}
+    return batch | {"shingles": [s.tobytes() for s in sets], "signature": [signature(s, STEPS[-1]).tobytes() for s in sets]}
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:

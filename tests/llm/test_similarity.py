@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from fleetwatch.llm import decontamination, jaccard_join
 from fleetwatch.llm.common import split_by_keys
 
@@ -50,6 +52,14 @@ def test_similar_documents(spark):
     assert jaccard_join.similar_documents(frame.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_share_a_band():
+    draw = np.random.default_rng(6)
+    for _ in range(5000):
+        shingles = draw.integers(0, 2 ** 64, 100, np.uint64)
+        a, b = (jaccard_join.band_keys(jaccard_join.signature(s)) for s in (shingles[:90], shingles[10:]))
+        assert (a == b).any()
+
+
 def test_split_by_keys(spark):
     rows, keys = spark.range(-5000, 100_000).withColumnRenamed("id", "k"), spark.range(0, 60_000, 7)
     maybe, sure = split_by_keys(rows, "k", keys)
