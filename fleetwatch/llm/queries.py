@@ -5,10 +5,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.llm import (decontamination, jaccard_join, license_scan, packing, passage_dedup, quality_classifier,
-                            quality_rules, secret_scan, substring_dedup, token_counts)
+from fleetwatch.llm import (decontamination, jaccard_join, lexical_search, license_scan, packing, passage_dedup,
+                            quality_classifier, quality_rules, secret_scan, substring_dedup, token_counts, url_filter, whitening)
 from fleetwatch.llm.common import read_table
 
+#: Hosts and folders whose pages are taken or left out, whatever else is known of them.
+ADDRESS_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, by kind and position."""
@@ -62,3 +70,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good, learned from its labels."""
     return quality_classifier.quality_scores(read_table(spark, data_dir, "documents"),
                                              read_table(spark, data_dir, "labels"))
+
+
+def address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its address."""
+    pages = read_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string")
+    return url_filter.judge(pages, rules, url_filter.unwanted_hosts(pages))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the four directions of largest variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def found_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
