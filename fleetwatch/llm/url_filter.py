@@ -23,6 +23,8 @@ from fleetwatch.llm.common import save
 BLOCK, ALLOW, UNWANTED = "block", "allow", "unwanted"
 #: Parts of host names that advertise what no corpus needs.
 UNWANTED_WORDS = ("casino", "cheap", "pills", "porn", "spam", "viagra", "xxx")
+#: Up to so many keys get a filter large enough to make no mistake, as a rule.
+FEW_KEYS = 10_000
 #: Most 64-bit words of a filter: 32 MB.  Larger lists are joined instead.
 FILTER_WORDS = 2 ** 22
 
@@ -74,7 +76,10 @@ class Cascade:
         inside, n_in, n_out = True, counts.get(True, 0), counts.get(False, 0)
         self.fits = True
         while n_in:
+            # the share of mistakes that keeps all filters together smallest
             share = 0.5 if self.levels else min(0.5, n_in / (sqrt(2) * max(n_out, 1)))
+            if self.levels and n_in <= FEW_KEYS:
+                share = 1 / (8 * max(n_out, 1))
             hashes = max(1, round(log2(1 / share)))
             words = ceil(n_in * hashes / 0.69 / 64)
             if words > most_words:

@@ -39,10 +39,10 @@ def test_every_address_gets_the_verdict_of_its_longest_rule(spark):
         assert sorted(map(tuple, url_filter.judge(pages, rules, unwanted, most_words).collect())) == want
 
 
-def test_a_long_list_needs_several_filters_and_stays_exact(spark):
+def test_a_long_list_needs_more_than_one_filter_and_stays_exact(spark):
     keys = spark.range(20_000).selectExpr("cast(id as string) as entry", "id % 3 = 0 as listed").repartition(4).cache()
     cascade = url_filter.Cascade(keys)
-    assert len(cascade.levels) > 2
+    assert len(cascade.levels) > 1
     found = cascade.attach(keys).select("listed", cascade.holds(keys["entry"]).alias("found"))
     assert found.where("listed != found").count() == 0
 
