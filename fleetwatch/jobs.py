@@ -25,7 +25,8 @@ from fleetwatch.functions.columns import as_date, as_timestamp, lookback_bound,
 from fleetwatch.operators import align, alerts, documents, forest, hosts, quality, reports, scaling, series
 from fleetwatch.plans import modeling, report, scoring, training
 from fleetwatch.sources import sinks, tables
-from fleetwatch.sources.store import VersionedTable, read_parquet
+from fleetwatch.sources.landing import DocumentStore, load_report, verdicts
+from fleetwatch.sources.store import VersionedTable, path_exists, read_parquet
 
 AS_OF = "2026-11-30T23:59:59Z"
 SCORE_AS_OF = "2026-11-30T00:05:00Z"
@@ -35,6 +36,14 @@ BACKFILL_DAYS = ("2026-11-29", "2026-11-30")
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a folder: from its document store if it has one, so that
+    jobs read single days, else from the raw arrivals."""
+    if path_exists(spark, tables.store_path(data_dir)):
+        return DocumentStore(spark, tables.store_path(data_dir)).read()
+    return tables.read_metric_docs(spark, tables.table_path(data_dir, "metric_docs"))
+
+
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_metric_docs(spark, tables.table_path(data_dir, "metric_docs"))
 
 
@@ -552,6 +561,18 @@ def fleet_overview(spark, data_dir, as_of=AS_OF, days=7):
 # ------------------------------------------------------------ landing
 
 def metric_ingest(spark, data_dir):
-    root = _run_root(spark, "metric_ingest")
-    good, bad = sinks.land(sinks.ingest_verdicts(_docs(spark, data_dir)), root)
-    return sinks.read_landed(spark, good, bad)
+    """Load all arrivals into a new document store."""
+    store = DocumentStore(spark, f"{_run_root(spark, 'metric_ingest')}/documents")
+    return verdicts(store.load(_arrivals(spark, data_dir), "all"))
+
+
+def document_store_load(spark, data_dir):
+    """Load the arrivals into a new document store, a day at a time, and report
+    what each day brought."""
+    root = _run_root(spark, "document_store_load")
+    store, arrivals = DocumentStore(spark, f"{root}/documents"), _arrivals(spark, data_dir)
+    days = arrivals.select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        start = F.lit(day).cast("timestamp")
+        store.load(arrivals.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 1 DAY"))), str(day))
+    return load_report(arrivals, store.everything())

@@ -5,7 +5,8 @@ The store may hold a document several times (re-deliveries share a
 ``sample_id``).  :func:`documents` keeps the copy with the earliest
 ``ingested_at``.  It shuffles once on ``sample_id``, which has no hot keys,
 and projects the needed columns first so nested-field pruning reaches the
-Parquet scan.
+Parquet scan.  Documents read from the document store are there once and are
+taken as they are.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ from pyspark.sql import functions as F
 from fleetwatch.functions import catalog
 from fleetwatch.functions.columns import as_timestamp, leaf, lookback_bound, minute_of, ts_lit
 
+#: Columns of the document store: the load a document came with, and the day of its
+#: event time, by which its files can be told apart.
+LOADED, EVENT_DAY = "load", "event_day"
+
+
 def _base() -> dict[str, Column]:
     return {
         "hostname": F.col("beat.hostname"),
@@ -55,6 +61,14 @@ def set_names(feature_set: Column) -> Column:
     return expr
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Of the rows that share a ``sample_id``, the one with the earliest
+    ``ingested_at``, with all its columns."""
+    rest = [c for c in rows.columns if c != "sample_id"]
+    picked = rows.groupBy("sample_id").agg(F.min_by(F.struct(*rest), F.col("ingested_at")).alias("d"))
+    return picked.select("sample_id", *[F.col("d").getField(n).alias(n) for n in rest]).select(*rows.columns)
+
+
 def documents(metric_docs: DataFrame, extra: dict[str, Column] | None = None,
               keep_null_host: bool = False, where: Column | None = None) -> DataFrame:
     """One row per distinct ``sample_id``: the copy with the earliest ``ingested_at``.
@@ -63,7 +77,7 @@ def documents(metric_docs: DataFrame, extra: dict[str, Column] | None = None,
     the ``extra`` named columns.  ``where`` selects among these documents.  It
     is applied in the scan, and a row that passes it stays only if no copy of
     its document arrived earlier; the search for such copies reads two narrow
-    columns.
+    columns.  Neither is done for documents from the store.
     """
     cols = _base()
     cols.update(extra or {})
@@ -73,10 +87,9 @@ def documents(metric_docs: DataFrame, extra: dict[str, Column] | None = None,
     df = df.select(F.col("sample_id"), *[c.alias(n) for n, c in cols.items()])
     if not keep_null_host:
         df = df.where(F.col("hostname").isNotNull())
-    rest = [n for n in cols]
-    picked = df.groupBy("sample_id").agg(
-        F.min_by(F.struct(*rest), F.col("ingested_at")).alias("d"))
-    picked = picked.select("sample_id", *[F.col("d").getField(n).alias(n) for n in rest])
+    if LOADED in metric_docs.columns:
+        return df
+    picked = first_copies(df)
     if where is None:
         return picked
     copies = metric_docs if keep_null_host else metric_docs.where(F.col("beat.hostname").isNotNull())
@@ -152,18 +165,24 @@ def host_set_filter(metric_docs: DataFrame, hosts: Iterable[str], sets: Iterable
     return d.select("sample_id", "hostname", "metricset", "ts")
 
 
-def window_predicate(as_of, days: int | None = None, minutes: int | None = None,
-                     until=None) -> Column:
+def in_window(metric_docs: DataFrame, as_of, days: int | None = None, minutes: int | None = None,
+              until=None) -> Column:
     """``event_time`` at or after the rounded lookback bound and, if given,
-    before ``until``."""
+    before ``until``.  Of the document store only the files of these days are read."""
     bound = lookback_bound(as_of, days=days, minutes=minutes)
+    stored = EVENT_DAY in metric_docs.columns
     cond = F.col("event_time") >= ts_lit(bound)
+    if stored:
+        cond = cond & (F.col(EVENT_DAY) >= F.lit(bound.date()))
     if until is not None:
-        cond = cond & (F.col("event_time") < ts_lit(as_timestamp(until)))
+        until = as_timestamp(until)
+        cond = cond & (F.col("event_time") < ts_lit(until))
+        if stored:
+            cond = cond & (F.col(EVENT_DAY) <= F.lit(until.date()))
     return cond
 
 
 def lookback_filter(metric_docs: DataFrame, as_of, days: int | None = None,
                     minutes: int | None = None, until=None) -> DataFrame:
-    d = documents(metric_docs, where=window_predicate(as_of, days, minutes, until))
+    d = documents(metric_docs, where=in_window(metric_docs, as_of, days, minutes, until))
     return d.select("sample_id", "hostname", "metricset", "ts")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions import catalog
 from fleetwatch.functions.columns import is_finite, minute_of, seconds_between
-from fleetwatch.operators.documents import documents, set_names, values_of_any_set, window_predicate
+from fleetwatch.operators.documents import documents, in_window, set_names, values_of_any_set
 
 SERIES = ["hostname", "feature_set"]
 SALT_BUCKETS = 16
@@ -25,7 +25,7 @@ def _series_docs(metric_docs: DataFrame, as_of, days: int | None, minutes: int |
                  until, hosts: Iterable[str] | None, with_values: bool = True) -> DataFrame:
     cond = F.col("metricset.name").isin(*catalog.FEATURE_SETS)
     if as_of is not None:
-        cond = cond & window_predicate(as_of, days, minutes, until)
+        cond = cond & in_window(metric_docs, as_of, days, minutes, until)
     if hosts is not None:
         cond = cond & F.col("beat.hostname").isin(list(hosts))
     extra = {"values": values_of_any_set()} if with_values else {}

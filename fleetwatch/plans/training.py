@@ -10,18 +10,22 @@ data in a retraining keeps its older model.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetwatch.functions import catalog
 from fleetwatch.functions.columns import as_date
 from fleetwatch.operators import hosts as hosts_ops
 from fleetwatch.operators import series
 from fleetwatch.plans import modeling
-from fleetwatch.sources.store import PartitionedVersions
+from fleetwatch.sources.store import VersionedTable, read_parquet
 
 SERIES = ["hostname", "feature_set"]
+
 MODEL_SUMMARY_COLUMNS = ["host", "feature_set", "n_train", "feature_names", "mean", "scale", "contamination",
                     "sample_size", "score_offset"]
 
@@ -44,18 +48,45 @@ def train(metric_docs: DataFrame, as_of, until=None, seed: int = 0, host_frame:
     return models.select(*modeling.MODEL_COLUMNS)
 
 
+class Trial(NamedTuple):
+    """A model version that is written but not committed."""
+    folder: str
+    version: int
+    schema: T.StructType
+
+
 class ModelStore:
-    """Models partitioned by ``model_version`` plus a commit log."""
+    """Model versions; each row names its own as ``model_version``."""
 
     def __init__(self, spark, root: str):
-        self.versions = PartitionedVersions(spark, root, "model_version")
+        self.table = VersionedTable(spark, root)
+
+    def stage(self, models: DataFrame, version: int | None = None) -> Trial:
+        """Write models as a version (the next one by default) that lookups don't
+        see until it is committed."""
+        v = self.table.next_version() if version is None else int(version)
+        models = models.withColumn("model_version", F.lit(v).cast("long"))
+        return Trial(self.table.stage(models), v, models.schema)
+
+    def commit(self, trial: Trial) -> int:
+        return self.table.commit(trial.folder, trial.schema, trial.version)
 
     def write(self, models: DataFrame, version: int | None = None) -> int:
-        v = self.versions.next_version() if version is None else version
-        return self.versions.write(models, v)
+        """Write and commit a version.  A repeated version replaces the earlier
+        one as a whole, also when it has no models."""
+        return self.commit(self.stage(models, version))
+
+    def read(self, trial: Trial) -> DataFrame:
+        """The models of a version on trial."""
+        return read_parquet(self.table.spark, self.table.folder_path(trial.folder), trial.schema)
 
     def committed(self) -> DataFrame | None:
-        return self.versions.committed()
+        """The models of all committed versions."""
+        found = self.table.latest_commits()
+        if not found:
+            return None
+        schema = T.StructType.fromJson(json.loads(found[max(found)]["schema"]))
+        return self.table.spark.read.schema(schema).parquet(*[self.table.folder_path(c["folder"]) for c in found.values()])
 
 
 def latest_models(committed: DataFrame | None, keys: DataFrame) -> DataFrame:

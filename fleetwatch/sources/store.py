@@ -4,8 +4,8 @@ Parquet has no row-level delete or merge, so every rewrite (retention, score
 merges, model training) writes a complete new version into its own folder
 and then appends a row to the table's commit log.  Readers take the greatest
 committed version, so a reader never sees a half-written version and a
-writer never overwrites the files being read.  Rewriting a version replaces
-only that version's folder.
+writer never overwrites the files being read.  A folder that is written but not
+committed can be tried out and then committed or left alone.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetwatch.session import run_id
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("schema", T.StringType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
@@ -39,96 +42,95 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def find_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at ``path``, or None as long as nothing was written."""
-    from pyspark.errors import AnalysisException
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class VersionedTable:
-    """Folder layout: ``<root>/data/version=<n>/...`` and ``<root>/_commits``."""
+    """Folder layout: ``<root>/data/<folder>/...``, a new folder per write, and
+    ``<root>/_commits``, which says which folder holds which version.  Writing a
+    version again commits another folder for it, whatever the old one held."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.commits_path = f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
-        if not path_exists(self.spark, self.commits_path):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        return read_parquet(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def current_version(self) -> int | None:
         row = self.commits().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def next_version(self) -> int:
+        cur = self.current_version()
+        return 0 if cur is None else cur + 1
+
+    def latest_commits(self) -> dict[int, Row]:
+        """The last commit of every version (one short row each)."""
+        rows = self.commits().groupBy("version").agg(F.max_by(F.struct("folder", "schema"), "committed_at").alias("c")).collect()
+        return {r["version"]: r["c"] for r in rows}
+
+    def folder_path(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}"
+
     def version_path(self, version: int) -> str:
-        return f"{self.root}/data/version={int(version)}"
+        return self.folder_path(self.latest_commits()[int(version)]["folder"])
 
-    def write(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a version (the next one by default) and commit it."""
-        if version is None:
-            cur = self.current_version()
-            version = 0 if cur is None else cur + 1
-        w = df.write.mode("overwrite")
+    def stage(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` to a new folder that no version refers to yet."""
+        folder = run_id()
+        w = df.write
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.version_path(version))
-        self._commit(version, df.schema)
-        return version
+        w.parquet(self.folder_path(folder))
+        return folder
 
-    def _commit(self, version: int, schema: T.StructType) -> None:
+    def commit(self, folder: str, schema: T.StructType, version: int | None = None) -> int:
+        """Make a folder a version (the next one by default)."""
+        version = self.next_version() if version is None else int(version)
         now = dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(int(version), now, schema.json())], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits_path)
+        self.spark.createDataFrame([(version, now, schema.json(), folder)], COMMIT_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(self.commits_path)
+        return version
 
-    def schema(self, version: int) -> T.StructType:
-        """The schema a version was last committed with."""
-        row = self.commits().where(F.col("version") == version).orderBy(F.col("committed_at").desc()).first()
-        return T.StructType.fromJson(json.loads(row["schema"]))
+    def write(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as a version (the next one by default) and commit it."""
+        return self.commit(self.stage(df, partition_by), df.schema, version)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         if version is None:
             version = self.current_version()
         if version is None:
             return None
-        return read_parquet(self.spark, self.version_path(version), self.schema(version))
-
+        last = self.latest_commits()[version]
+        return read_parquet(self.spark, self.folder_path(last["folder"]), T.StructType.fromJson(json.loads(last["schema"])))
 
-class PartitionedVersions:
-    """Versions stored as partitions ``<root>/data/<column>=<n>`` of one table
-    plus a commit log, so a query can read the latest committed version per
-    key across all versions (the model store)."""
 
-    def __init__(self, spark: SparkSession, root: str, column: str):
-        self.spark, self.root, self.column = spark, root.rstrip("/"), column
-        self.data_path = f"{self.root}/data"
-        self.log = VersionedTable(spark, root)
+class LoadedTable:
+    """A table that grows by named loads and holds each ``sample_id`` once.
 
-    def next_version(self) -> int:
-        cur = self.log.current_version()
-        return 0 if cur is None else cur + 1
+    A load writes its own folder ``<root>/load=<name>`` in one job, so repeating it
+    replaces what it wrote before.  The first load that brings an id keeps it.  The
+    search for ids held by other loads reads that one column of the table and moves
+    only the ids that the new load brings.
+    """
 
-    def write(self, df: DataFrame, version: int) -> int:
-        """Replace one version's partition (dynamic overwrite), then commit it."""
-        df = df.withColumn(self.column, F.lit(int(version)).cast("long"))
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.column).parquet(self.data_path))
-        self.log._commit(version, df.schema)
-        return version
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str, partition_by: tuple[str, ...] = ("event_date",)):
+        self.spark, self.root, self.partition_by = spark, root.rstrip("/"), partition_by
+        own = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = T.StructType([*own.fields, T.StructField("load", T.StringType())])
 
-    def committed(self) -> DataFrame | None:
-        """All rows of committed versions."""
-        current = self.log.current_version()
-        if current is None:
-            return None
-        data = read_parquet(self.spark, self.data_path, self.log.schema(current))
-        ok = self.log.commits().select(F.col("version").alias(self.column)).distinct()
-        return data.join(ok, self.column, "left_semi")
+    def read(self) -> DataFrame:
+        return read_parquet(self.spark, self.root, self.schema)
+
+    def unseen(self, rows: DataFrame, name: str) -> DataFrame:
+        """Rows whose id no other load holds."""
+        held = self.read().where(F.col("load") != name).select("sample_id")
+        again = held.join(rows.select("sample_id"), "sample_id", "left_semi").distinct()
+        return rows.join(again, "sample_id", "left_anti")
+
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store rows as a load, in place of what it held, and return them."""
+        rows.select(*self.schema.names[:-1]).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            *self.partition_by).parquet(f"{self.root}/load={name}")
+        return self.read().where(F.col("load") == name)
 
 
 class AlertStore:

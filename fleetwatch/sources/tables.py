@@ -19,6 +19,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def store_path(data_dir: str) -> str:
+    """Path of the document store in a folder of tables."""
+    return os.path.join(data_dir, "document_store")
+
+
 def read_metric_docs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.METRIC_DOCS).parquet(path)
 

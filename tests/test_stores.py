@@ -74,11 +74,6 @@ def test_scores_across_midnight_are_stored_once(spark, tmp_path):
     assert sinks.append_scores(spark, after, root).count() == 2
 
 
-def test_nothing_quarantined(spark, tmp_path):
-    verdicts = sinks.ingest_verdicts(spark.createDataFrame([doc("a", "h", "cpu", at(30), at(30, 1))], DOCS))
-    assert sinks.read_landed(spark, *sinks.land(verdicts, str(tmp_path))).count() == 1
-
-
 def test_repaired_stores_hold_the_same_alerts(spark, tmp_path):
     schema = "id long, hostname string, feature string, status int, score double, DATETIME timestamp"
     first = [(1, "h", "cpu", -1, -0.2, at(1)), (2, "h", "cpu", -1, -0.2, at(2)), (3, None, "load", -1, -0.3, None)]
