@@ -278,19 +278,19 @@ def forest_score(spark, data_dir, start=SCORE_AS_OF, seed=SEED, cap=catalog.SERI
 
 
 def fit_score(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
-    s = _samples(spark, data_dir, as_of, cap)
+    s = session.stored(_samples(spark, data_dir, as_of, cap), "samples")
     out = modeling.fit_score(s, seed=seed)
     return out.select("hostname", "feature_set", "sample_id", "minute", "score", "label")
 
 
 def joint_fit_score(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
     aligned = align.align_first(_samples(spark, data_dir, as_of, cap))
-    out = modeling.fit_score(align.joint_samples(aligned), seed=seed)
+    out = modeling.fit_score(session.stored(align.joint_samples(aligned), "joint-samples"), seed=seed)
     return out.select("hostname", "minute", "score", "label")
 
 
 def spike_detection_check(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
-    return report.spike_check(_samples(spark, data_dir, as_of, cap), as_of, seed=seed)
+    return report.spike_check(session.stored(_samples(spark, data_dir, as_of, cap), "samples"), as_of, seed=seed)
 
 
 # ------------------------------------------------------------ pipelines
@@ -313,7 +313,6 @@ def run_training(spark, docs, stores, store_root, as_of, until=None, seed=SEED,
     version = store.write(models.select(*modeling.MODEL_COLUMNS))
     status = VersionedTable(spark, f"{store_root}_status")
     status.write(training.run_status(active, rows), version)
-    modeling.release()
     return store, status.read(version), version
 
 
@@ -427,7 +426,6 @@ def host_report(spark, data_dir, host=None, as_of=AS_OF, seed=SEED, cap=catalog.
         host = top["hostname"]
     root, scores = _run_root(spark, "host_report"), report.host_scores(docs, [host], as_of, seed, cap=cap)
     scores.write.parquet(f"{root}/scores")
-    modeling.release()
     scores = read_parquet(spark, f"{root}/scores", scores.schema)
     for name, chart in report.charts(scores).items():
         chart.write.parquet(f"{root}/{name}")

@@ -9,52 +9,37 @@ whole fleet.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions import catalog
 from fleetwatch.operators import align, forest, scaling
+from fleetwatch.session import stored
 
 SERIES = ["hostname", "feature_set"]
 
 
-_held: list[DataFrame] = []
-
-
-def held(df: DataFrame) -> DataFrame:
-    """Keep a frame that several results are computed from until :func:`release`."""
-    _held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-    return _held[-1]
-
-
-def release() -> None:
-    """Let go of the frames held so far, once the results are written."""
-    while _held:
-        _held.pop().unpersist()
-
-
 def with_joint(samples_df: DataFrame) -> DataFrame:
-    """Per-set samples plus the joint model's rows (first-sample alignment)."""
-    samples_df = held(samples_df)
-    joint = align.joint_samples(align.align_first(samples_df))
+    """Per-set samples plus the joint model's rows (first-sample alignment), both
+    as stored tables."""
+    samples_df = stored(samples_df, "samples")
+    joint = stored(align.joint_samples(align.align_first(samples_df)), "joint-samples")
     cols = ["hostname", "feature_set", "sample_id", "ts", "minute", "feature_names", "features", "values"]
     return samples_df.select(*cols).unionByName(joint.select(*cols))
 
 
 def fit(samples_df: DataFrame, seed: int = 0, n_trees: int = catalog.N_TREES,
         max_samples: int = catalog.MAX_SAMPLES) -> tuple[DataFrame, DataFrame]:
-    """Fit every series of ``samples_df``.
+    """Fit every series of ``samples_df``, which is read several times and should
+    be a stored table.
 
     Returns ``(models, training_raw)``: one model row per series (scaler,
     forest and offset) and the raw score of every training row.
     """
-    samples_df = held(samples_df)
-    scalers = held(scaling.scaler_models(samples_df))
-    scaled = held(scaling.standardize(samples_df, scalers))
-    forests = forest.grow(forest.tree_samples(scaled, seed, n_trees, max_samples), seed)
-    forests = held(forests)
-    raw = held(forest.raw_scores(scaled, forests))
+    scalers = stored(scaling.scaler_models(samples_df), "scalers")
+    scaled = stored(scaling.standardize(samples_df, scalers), "scaled")
+    forests = stored(forest.grow(forest.tree_samples(scaled, seed, n_trees, max_samples), seed), "forests")
+    raw = stored(forest.raw_scores(scaled, forests), "raw-scores")
     offs = forest.offsets(raw)
     models = (scalers.join(forests, SERIES)
               .join(offs.select(*SERIES, "contamination", "score_offset"), SERIES)

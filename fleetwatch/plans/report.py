@@ -13,13 +13,14 @@ from fleetwatch.operators import align, reports, series
 from fleetwatch.operators.documents import set_names
 from fleetwatch.plans import modeling
 from fleetwatch.plans.scoring import score_rows
+from fleetwatch.session import stored
 
 
 def host_scores(metric_docs: DataFrame, hosts: Iterable[str] | None, as_of, seed: int = 0,
                 days: int = catalog.TRAIN_LOOKBACK_DAYS, cap: int | None = catalog.SERIES_CAP) -> DataFrame:
     """One row per aligned minute with the six in-sample scores and labels.
     ``hosts=None`` reports every host."""
-    s = series.samples(metric_docs, as_of, days=days, cap=cap, hosts=hosts)
+    s = stored(series.samples(metric_docs, as_of, days=days, cap=cap, hosts=hosts), "samples")
     aligned = align.align_first(s)
     scored = modeling.fit_score(modeling.with_joint(s), seed=seed)
     return score_rows(scored, aligned, as_of).drop("run_date")
@@ -58,7 +59,7 @@ def spike_check(samples_df: DataFrame, as_of, seed: int = 0, n_planted: int = 5)
         "feature_names", lambda n: F.get(F.col("values"), F.array_position(names, n).cast("int") - 1)))
     cols = ["hostname", "feature_set", "sample_id", "ts", "minute", "feature_names", "features", "values"]
     both = samples_df.select(*cols).unionByName(planted.select(*cols))
-    scored = modeling.fit_score(both, seed=seed)
+    scored = modeling.fit_score(stored(both, "planted-samples"), seed=seed)
     from pyspark.sql import Window
     w = Window.partitionBy("hostname", "feature_set").orderBy(
         F.col("score"), F.col("sample_id").startswith("planted-").desc())

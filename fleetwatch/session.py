@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,3 +62,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for frames that several
+    results are computed from: no lost executor makes them be computed again, and
+    plans that build on them stay short."""
+    path = work_path(df.sparkSession, "fleetwatch", "work", f"{name}-{run_id()}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
