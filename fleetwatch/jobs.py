@@ -23,7 +23,7 @@ from fleetwatch import session
 from fleetwatch.functions import catalog
 from fleetwatch.functions.columns import as_date, as_timestamp, lookback_bound, ts_lit
 from fleetwatch.operators import align, alerts, documents, forest, hosts, quality, reports, scaling, series
-from fleetwatch.plans import modeling, report, scoring, training
+from fleetwatch.plans import modeling, report, scoring, training, versions
 from fleetwatch.sources import sinks, tables
 from fleetwatch.sources.landing import DocumentStore, load_report, verdicts
 from fleetwatch.sources.store import VersionedTable, path_exists, read_parquet
@@ -229,7 +229,7 @@ def scaler_stats(spark, data_dir, as_of=AS_OF, cap=catalog.SERIES_CAP):
 def _apply_rows(docs, start, end, cap):
     """Samples of a later window with all their values, complete or not, and
     the joint rows: the training features decide which of them are usable."""
-    capped = series.oldest_per_series(series._series_docs(docs, start, None, 0, end, None), cap).drop("rank")
+    capped = series.oldest_per_series(series.set_documents(docs, start, minutes=0, until=end), cap).drop("rank")
     joint = align.joint_samples(align.align_first(series.clean(capped)))
     columns = ["hostname", "feature_set", "sample_id", "ts", "minute", "values"]
     return capped.withColumn("minute", F.date_trunc("minute", "ts")).select(*columns).unionByName(joint.select(*columns))
@@ -264,8 +264,10 @@ def forest_threshold(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES
 
 
 def threshold_calibration_approx(spark, data_dir, as_of=AS_OF, seed=SEED):
-    models, _ = _fit(spark, data_dir, as_of, seed=seed, cap=None)
-    return models.select(F.col("hostname").alias("host"), "feature_set", "n_train", "contamination", "score_offset")
+    """Offsets of whole series, however long, from summaries of their scores."""
+    _, raw = _fit(spark, data_dir, as_of, seed=seed, cap=None)
+    return forest.summary_offsets(raw).withColumnRenamed("hostname", "host").select(
+        "host", "feature_set", "n_train", "contamination", "score_offset")
 
 
 def forest_score(spark, data_dir, start=SCORE_AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
@@ -289,6 +291,13 @@ def joint_fit_score(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_
     return out.select("hostname", "minute", "score", "label")
 
 
+def anomaly_drivers(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
+    """Every anomaly that the six in-sample models find, feature by feature."""
+    rows = modeling.with_joint(_samples(spark, data_dir, as_of, cap))
+    models, raw = modeling.fit(rows, seed=seed)
+    return reports.anomaly_drivers(forest.apply_offset(raw, models), rows, models)
+
+
 def spike_detection_check(spark, data_dir, as_of=AS_OF, seed=SEED, cap=catalog.SERIES_CAP):
     return report.spike_check(session.stored(_samples(spark, data_dir, as_of, cap), "samples"), as_of, seed=seed)
 
@@ -339,6 +348,40 @@ def model_lookup(spark, data_dir, as_of=SCORE_AS_OF, seed=SEED):
     return training.latest_models(store.committed(), keys)
 
 
+def _version_at(docs, when, seed):
+    return training.train(docs, when, until=when, seed=seed)
+
+
+def model_drift(spark, data_dir, as_of=AS_OF, seed=SEED):
+    """How far normal levels moved between the last two scheduled trainings."""
+    docs = _docs(spark, data_dir)
+    store = training.ModelStore(spark, f"{_run_root(spark, 'model_drift')}/models")
+    older, newer = [store.write(_version_at(docs, when, seed)) for when in versions.scheduled_trainings(as_of)]
+    models = store.committed()
+    return versions.model_drift(*[models.where(F.col("model_version") == v) for v in (older, newer)])
+
+
+def retrain_impact(spark, data_dir, as_of=AS_OF, seed=SEED):
+    """What the last scheduled training changes on the data since, before its
+    version is committed."""
+    docs = _docs(spark, data_dir)
+    store = training.ModelStore(spark, f"{_run_root(spark, 'retrain_impact')}/models")
+    before, last = versions.scheduled_trainings(as_of)
+    store.write(_version_at(docs, before, seed))
+    trial = store.stage(_version_at(docs, last, seed))
+    older, newer = store.committed(), store.read(trial)
+    return versions.retrain_impact(versions.window_rows(docs, last, as_of, older, newer), older, newer)
+
+
+def model_aging(spark, data_dir, as_of=AS_OF, seed=SEED, days=14):
+    """Anomalies and alerts by age of the models, for the last scheduled training at
+    least ``days`` days ago."""
+    docs = _docs(spark, data_dir)
+    trained_at, = versions.scheduled_trainings(as_timestamp(as_of) - dt.timedelta(days=days), 1)
+    models = session.stored(_version_at(docs, trained_at, seed), "models")
+    return versions.model_aging(modeling.score(versions.window_rows(docs, trained_at, as_of, models), models), trained_at)
+
+
 def run_status(spark, data_dir, as_of=SCORE_AS_OF, seed=SEED):
     """Status of each discovered host and model for the last day's scoring run."""
     docs = _docs(spark, data_dir)
@@ -432,6 +475,11 @@ def host_report(spark, data_dir, host=None, as_of=AS_OF, seed=SEED, cap=catalog.
     return scores
 
 
+def host_report_views(spark, data_dir, host=None, as_of=AS_OF, seed=SEED):
+    """The same report as its chart shows it."""
+    return reports.report_views(host_report(spark, data_dir, host, as_of, seed))
+
+
 # ------------------------------------------------------------ stored scores
 
 def score_history_dedupe(spark, data_dir):

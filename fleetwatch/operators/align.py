@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions import catalog
 
-ID_COLS = [f"{s}_id" for s in catalog.FEATURE_SETS]
+#: Combinations of a minute that one row of work stands for.
+COMBINATIONS = 1000
 
 
 def _concat(cols: list[str], field: str):
@@ -42,19 +43,30 @@ def align_first(samples_df: DataFrame) -> DataFrame:
         _concat(sets, "values").alias("values"))
 
 
-def align_product(samples_df: DataFrame) -> DataFrame:
-    """Every combination of one clean sample per set within the minute."""
-    frames = []
-    for s in catalog.FEATURE_SETS:
-        frames.append(samples_df.where(F.col("feature_set") == s).select(
-            "hostname", "minute", F.col("sample_id").alias(f"{s}_id"),
-            F.struct("ts", "feature_names", "features", "values").alias(s)))
-    j = frames[0]
-    for f in frames[1:]:
-        j = j.join(f, ["hostname", "minute"])
+def align_product(samples_df: DataFrame, most: int = COMBINATIONS) -> DataFrame:
+    """Every combination of one clean sample per set within the minute.
+
+    The combinations of a minute are numbered, and ``most`` numbers at a time
+    form a row of work, so that one crowded minute is spread over many tasks.
+    """
     sets = list(catalog.FEATURE_SETS)
+    sample = F.struct("sample_id", "ts", "feature_names", "features", "values")
+    minutes = samples_df.groupBy("hostname", "minute").agg(
+        *[F.collect_list(F.when(F.col("feature_set") == s, sample)).alias(s) for s in sets])
+    total = F.lit(1).cast("long")
+    for s in sets:
+        total = total * F.size(s)
+    parts = minutes.withColumn("_n", total).where(F.col("_n") > 0).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / most))).alias("_part"))
+    numbered = parts.repartition("hostname", "minute", "_part").select("*", F.explode(F.sequence(
+        F.col("_part") * most, F.least(F.col("_n"), (F.col("_part") + 1) * most) - 1)).alias("_i"))
+    picks, rest = [], F.col("_i")
+    for s in sets:
+        picks.append(F.get(F.col(s), F.pmod(rest, F.size(s)).cast("int")).alias(s))
+        rest = F.floor(rest / F.size(s))
+    j = numbered.select("hostname", "minute", *picks)
     return j.select(
-        "hostname", "minute", *ID_COLS,
+        "hostname", "minute", *[F.col(s).getField("sample_id").alias(f"{s}_id") for s in sets],
         F.col("cpu").getField("ts").alias("ts"),
         _concat(sets, "feature_names").alias("feature_names"),
         _concat(sets, "features").alias("features"),

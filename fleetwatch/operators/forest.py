@@ -340,6 +340,20 @@ def offsets(raw: DataFrame) -> DataFrame:
                     .otherwise(F.col("_qd")).cast("double").alias("score_offset"))
 
 
+#: Ranks of the quantile summary are off by at most one part in so many.
+SUMMARY_ACCURACY = 100_000
+
+
+def summary_offsets(raw: DataFrame) -> DataFrame:
+    """:func:`offsets` for series too long to hold every score.  Each task
+    summarizes the scores it has, and summaries merge; one keeps at most some
+    hundred thousand scores, however long the series."""
+    quantiles = [F.percentile_approx("raw", c, SUMMARY_ACCURACY) for c in (catalog.CONTAMINATION_DEFAULT, catalog.CONTAMINATION_SUMMARY)]
+    g = raw.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_train"), quantiles[0].alias("_qd"), quantiles[1].alias("_qs"))
+    return g.select(*SERIES, "n_train", contamination_of(F.col("feature_set")).alias("contamination"),
+                    F.when(F.col("feature_set").isin(*catalog.SUMMARY_SETS), F.col("_qs")).otherwise(F.col("_qd")).alias("score_offset"))
+
+
 def apply_offset(raw: DataFrame, offs: DataFrame) -> DataFrame:
     """score = raw - offset, label -1 when the score is negative."""
     j = raw.join(offs.select(*SERIES, "score_offset"), SERIES)

@@ -77,6 +77,34 @@ def anomaly_counts(scores: DataFrame) -> DataFrame:
                                                  F.col("n_anomalies").cast("string")))
 
 
+def report_views(scores: DataFrame, view_days: Iterable[int] = (7, 15, 30)) -> DataFrame:
+    """Everything a report's chart shows: the trailing views of each score series,
+    with the model's anomalies over the whole report and its caption."""
+    return trailing_views(score_series(scores), view_days).join(anomaly_counts(scores), ["hostname", "feature_set"]).select(
+        "view_days", "hostname", F.col("minute").alias("event_time"), "feature_set", "score", "label", "n_anomalies", "caption")
+
+
+def anomaly_drivers(scored: DataFrame, rows: DataFrame, scalers: DataFrame) -> DataFrame:
+    """What sets each anomaly apart: one row per anomaly and feature of its series,
+    with the feature's distance from its normal level in units of its scale.
+
+    ``rows`` hold the features that ``scored`` was computed from, and ``scalers``
+    the normal levels.  Rank 1 is the feature furthest from normal."""
+    series = ["hostname", "feature_set"]
+    found = scored.where(F.col("label") == -1).select(*series, "sample_id", "minute", "score")
+    found = found.join(rows.select(*series, "sample_id", "features"), [*series, "sample_id"]).join(
+        scalers.select(*series, "feature_names", "mean", "scale"), series)
+
+    def driver(i):
+        deviation = (F.get("features", i) - F.get("mean", i)) / F.get("scale", i)
+        return F.struct((-F.abs(deviation)).alias("order"), i.alias("place"), F.get("feature_names", i).alias("feature"),
+                        F.get("features", i).alias("value"), deviation.alias("deviation"))
+
+    ranked = F.array_sort(F.transform(F.sequence(F.lit(0), F.size("features") - 1), driver))
+    return found.select(*series, "sample_id", "minute", "score", F.posexplode(ranked).alias("at", "d")).select(
+        *series, "sample_id", "minute", "score", "d.feature", "d.value", "d.deviation", (F.col("at") + 1).cast("int").alias("rank"))
+
+
 def anomaly_episodes(series: DataFrame, gap_minutes: int = 5) -> DataFrame:
     """Merge anomalous minutes at most ``gap_minutes`` apart into episodes.
 

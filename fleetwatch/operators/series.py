@@ -21,8 +21,10 @@ SERIES = ["hostname", "feature_set"]
 SALT_BUCKETS = 16
 
 
-def _series_docs(metric_docs: DataFrame, as_of, days: int | None, minutes: int | None,
-                 until, hosts: Iterable[str] | None, with_values: bool = True) -> DataFrame:
+def set_documents(metric_docs: DataFrame, as_of, days: int | None = None, minutes: int | None = None, until=None,
+                  hosts: Iterable[str] | None = None, with_values: bool = True) -> DataFrame:
+    """Documents of the five metric sets in a window, with their full-width
+    ``values``, complete or not."""
     cond = F.col("metricset.name").isin(*catalog.FEATURE_SETS)
     if as_of is not None:
         cond = cond & in_window(metric_docs, as_of, days, minutes, until)
@@ -58,7 +60,7 @@ def series_cap(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKBACK
                cap: int | None = catalog.SERIES_CAP, until=None,
                hosts: Iterable[str] | None = None, with_values: bool = False) -> DataFrame:
     """The oldest ``cap`` documents of each (host, set) in the lookback window."""
-    d = _series_docs(metric_docs, as_of, days, None, until, hosts, with_values)
+    d = set_documents(metric_docs, as_of, days, None, until, hosts, with_values)
     return oldest_per_series(d, cap)
 
 
@@ -66,7 +68,7 @@ def cap_loss(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKBACK_D
              cap: int | None = catalog.SERIES_CAP, until=None) -> DataFrame:
     """Per series, how many of its newest documents the cap cuts, and the times
     of the newest document kept and of the newest there is."""
-    d = _series_docs(metric_docs, as_of, days, None, until, None, with_values=False).select(*SERIES, "sample_id", "ts")
+    d = set_documents(metric_docs, as_of, days, None, until, None, with_values=False).select(*SERIES, "sample_id", "ts")
     seen = d.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_docs"), F.max("ts").alias("last_seen"))
     if cap is None:
         return seen.select(*SERIES, "n_docs", F.lit(0).cast("long").alias("n_cut"), F.col("last_seen").alias("last_kept"),
@@ -87,7 +89,7 @@ def samples(metric_docs: DataFrame, as_of, days: int | None = catalog.TRAIN_LOOK
     ``host_frame`` (one column ``hostname``) restricts the fleet by a
     semi-join, so the host list is never collected.
     """
-    d = _series_docs(metric_docs, as_of, days, minutes, until, hosts)
+    d = set_documents(metric_docs, as_of, days, minutes, until, hosts)
     if host_frame is not None:
         d = d.join(host_frame.select("hostname"), "hostname", "left_semi")
     capped = oldest_per_series(d, cap).drop("rank")
@@ -122,7 +124,7 @@ def clean_samples(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKB
 def feature_presence(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKBACK_DAYS,
                      cap: int | None = catalog.SERIES_CAP, until=None) -> DataFrame:
     """Per series and model feature: rows, nulls, non-finite values, reported."""
-    d = _series_docs(metric_docs, as_of, days, None, until, None)
+    d = set_documents(metric_docs, as_of, days, None, until, None)
     capped = oldest_per_series(d, cap)
     names = set_names(F.col("feature_set"))
     exploded = capped.select(*SERIES, F.posexplode("values").alias("pos", "v")).select(
@@ -153,7 +155,7 @@ def series_gaps(metric_docs: DataFrame, as_of, days: int = catalog.TRAIN_LOOKBAC
     last one of the series' previous non-empty day through a small per-day
     table.
     """
-    d = _series_docs(metric_docs, as_of, days, None, until, None, with_values=False)
+    d = set_documents(metric_docs, as_of, days, None, until, None, with_values=False)
     d = d.select(*SERIES, "sample_id", "ts", F.to_date("ts").alias("_day"))
     w = Window.partitionBy(*SERIES, "_day").orderBy("ts", "sample_id")
     within = d.withColumn("prev_ts", F.lag("ts").over(w))
