@@ -410,11 +410,7 @@ def score_fleet_pass(spark, data_dir, root, as_of, minutes=catalog.SCORE_LOOKBAC
     store, _, _ = run_training(spark, docs, stores, f"{root}/models", start, until=start, seed=seed, cap=cap)
     active = hosts.active_hosts(docs, as_date(as_of)).select("hostname")
 
-    def keep(df, name):
-        df.write.parquet(f"{root}/pass/{name}-{batch}")
-        return read_parquet(spark, f"{root}/pass/{name}-{batch}", df.schema)
-
-    out = scoring.score_pass(docs, store.committed(), as_of, minutes, host_frame=active, cap=cap, keep=keep)
+    out = scoring.score_pass(docs, store.committed(), as_of, minutes, host_frame=active, cap=cap)
     out["scores"].write.mode("overwrite").parquet(f"{root}/pass/scores")
     out["alerts"].write.mode("overwrite").parquet(f"{root}/pass/alerts")
     out["status"].write.mode("overwrite").parquet(f"{root}/pass/status")
