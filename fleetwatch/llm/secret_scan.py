@@ -34,12 +34,16 @@ ASSIGNED = 6
 STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Characters per token below which a string counts as random.
 EFFICIENCY = 1.9
-#: Digests (MD5, SHA-1, SHA-2) in hexadecimal, UUIDs and strings without a letter.
+#: Digests (MD5, SHA-1, SHA-2) in hexadecimal, or in base64 after their name, UUIDs and strings without a letter.
 KNOWN = re.compile(r"""[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}
-                       |[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+""", re.VERBOSE)
+                       |[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+
+                       |md5[-=][A-Za-z0-9+/_-]{22}={0,2}|sha1[-=][A-Za-z0-9+/_-]{27}=?|sha256[-=][A-Za-z0-9+/_-]{43}=?
+                       |sha384[-=][A-Za-z0-9+/_-]{64}|sha512[-=][A-Za-z0-9+/_-]{86}={0,2}""", re.VERBOSE)
 
 #: What parts the words of a path or compound.
 SEPARATORS = re.compile(r"[+/_=-]+")
+#: A number, or a word with a short number behind it, as in host names, versions and times.
+NUMBERED = re.compile(r"([A-Z]?[a-z]*|[A-Z]+)[0-9]{1,4}|[0-9]+")
 #: Letters from which a part that isn't a word makes the whole string random.
 ODD_PART = 8
 
@@ -47,16 +51,20 @@ KINDS = ("assign", "access", "hex", "random")
 
 
 def is_random(string: str, tokens: ByteTokens, efficiency: float = EFFICIENCY) -> bool:
-    """Whether a string encodes too badly for writing.  One without a digit is
-    spared if it has several parts, most of its letters stand in words (single
-    tokens, or parts that encode well) and the other parts are short."""
+    """Whether a string encodes too badly for writing.  One of several parts is
+    spared if most of it stands in numbers and words (single tokens, or parts
+    that encode well) and the other parts are short."""
+    def odd(part: str) -> bool:
+        numbered = NUMBERED.fullmatch(part)
+        word = (numbered[1] or "") if numbered else part
+        n = len(tokens.ids(word)) if word else 0
+        return n > 1 and len(word) < efficiency * n
+
     if len(string) >= efficiency * len(tokens.ids(string)):
         return False
     parts = [p for p in SEPARATORS.split(string) if p]
-    if len(parts) < 2 or any(c.isdigit() for c in string):
-        return True
-    odd = [len(p) for p in parts if (n := len(tokens.ids(p))) > 1 and len(p) < efficiency * n]
-    return 2 * sum(odd) > sum(map(len, parts)) or max(odd, default=0) >= ODD_PART
+    sizes = [len(p) for p in parts if odd(p)]
+    return len(parts) < 2 or 2 * sum(sizes) > sum(map(len, parts)) or max(sizes, default=0) >= ODD_PART
 
 
 def find_secrets(text: str, tokens: ByteTokens, efficiency: float = EFFICIENCY) -> list[tuple[int, int, int]]:
