@@ -10,12 +10,13 @@ good documents.  Cutoffs of one rule are tested in a fixed order, from lax to
 strict, until one fails, which needs no correction; the error probability is
 divided among the rules and strata (Bonferroni).  Good documents that taught the
 toxic words take no part in these tests.  The number of labels alone decides
-which share is tested: the smallest that so many could prove.  A stratum with too
-few labels for any keeps its documents, but for the base rules.
+which share is tested: the smallest that so many could prove.
 
 Strata are languages, and within them classes of length, so that long documents
 have a bound of their own.  A class with too few labels for any share takes the
-cutoffs of its language, whose bound then holds for the language as a whole.
+cutoffs of its language, whose bound then holds for the language as a whole, and
+a language with too few takes those of all languages together, whose bound holds
+for the whole corpus.  Where even these prove nothing, only the base rules reject.
 """
 
 from __future__ import annotations
@@ -150,12 +151,15 @@ def cutoffs(measured: DataFrame, judged: DataFrame, rules: dict = RULES,
             false_rejections: tuple[float, ...] = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
     """One row per stratum and class of length with its number of good documents, the share of them
     that a rule may reject (null: too few to prove any of ``false_rejections``)
-    and the strictest proven cutoff of each rule, or null.  ``measured`` has doc_id, stratum, length and a column per rule; ``judged``
+    and the strictest proven cutoff of each rule, or null.  The rows with a null stratum are those of
+    all languages together.  ``measured`` has doc_id, stratum, length and a column per rule; ``judged``
     comes from ``judged_labels``."""
     good = judged.where("good and not teaches").select("doc_id")
     over = [F.count_if(F.col(r) > c).alias(f"{r}_{i}") for r, cuts in rules.items() for i, c in enumerate(cuts)]
-    counted = measured.join(good, "doc_id", "left_semi").withColumn("length", F.explode(F.array(F.lit(ALL), "length"))).groupBy(
-        "stratum", "length").agg(F.count("*").alias("good"), *over)
+    counted = measured.join(good, "doc_id", "left_semi").withColumn("at", F.explode(F.array(
+        F.struct("stratum", "length"), F.struct("stratum", F.lit(ALL).alias("length")),
+        F.struct(F.lit(None).cast("string").alias("stratum"), F.lit(ALL).alias("length"))))).groupBy(
+        F.col("at.stratum").alias("stratum"), F.col("at.length").alias("length")).agg(F.count("*").alias("good"), *over)
     # the error is divided among the strata that can prove something: the largest ones, as many as suffice
     provable = lambda share, strata: F.col("good") * log1p(-share) <= log(error / len(rules)) - F.log(strata)
     ranked = counted.withColumn("rank", F.expr("row_number() over (partition by 1 order by good desc, stratum, length)"))
@@ -181,8 +185,8 @@ def cutoffs(measured: DataFrame, judged: DataFrame, rules: dict = RULES,
 
     proven = tested.withColumn("false_rejections", limit).select(
         "stratum", "length", F.struct("good", "false_rejections", *[strictest(r).alias(f"{r}_cutoff") for r in rules]).alias("c"))
-    # a language answers for all its classes, and a class that can prove something for itself
-    classes = F.when(F.col("length") == ALL, F.array(*map(F.lit, range(len(LENGTHS) + 1)))).otherwise(F.array("length"))
+    # a language answers for all its classes of length, and a class that can prove something for itself
+    classes = F.when(F.col("stratum").isNull(), F.array("length")).when(F.col("length") == ALL, F.array(*map(F.lit, range(len(LENGTHS) + 1)))).otherwise(F.array("length"))
     return (proven.where((F.col("length") == ALL) | F.col("c.false_rejections").isNotNull())
             .select("stratum", F.explode(classes).alias("class"), "length", "c").groupBy("stratum", F.col("class").alias("length"))
             .agg(F.max_by("c", proven["length"]).alias("c")).select("stratum", "length", "c.*"))
@@ -190,13 +194,20 @@ def cutoffs(measured: DataFrame, judged: DataFrame, rules: dict = RULES,
 
 def judge(measured: DataFrame, chosen: DataFrame, rules: dict = RULES) -> DataFrame:
     """Add ``base_failed`` (too few words, or more than half of them repeated)
-    and ``kept``.  A language may hold most documents, so they stay where they
-    are as long as the cutoffs are few."""
+    and ``kept``.  Strata without a proven limit take the cutoffs of all languages
+    together.  A language may hold most documents, so they stay where they are
+    as long as the cutoffs are few."""
     chosen = save(chosen, "quality-cutoffs")
+    common = chosen.where("stratum is null").first()
     if chosen.count() <= FEW_STRATA:
         chosen = F.broadcast(chosen)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    over = [F.coalesce(F.col(r) > F.col(f"{r}_cutoff"), F.lit(False)) for r in rules]
+
+    def cutoff(rule: str) -> Column:
+        fallback = F.lit(common[f"{rule}_cutoff"] if common else None).cast("double")
+        return F.when(F.col("false_rejections").isNull(), fallback).otherwise(F.col(f"{rule}_cutoff"))
+
+    over = [F.coalesce(F.col(r) > cutoff(r), F.lit(False)) for r in rules]
     rejected = over[0]
     for o in over[1:]:
         rejected = rejected | o
