@@ -5,6 +5,8 @@ statement.  Model results (forests, scores of fitted models) have no
 statement here; they are tested by their laws and by a direct re-computation.
 """
 
+from fleetwatch.functions import catalog
+
 # Documents once each: the earliest ingested copy per sample_id, host known.
 _DOCS = """(SELECT * FROM metric_docs WHERE beat.hostname IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY ingested_at) = 1)"""
@@ -155,3 +157,26 @@ SELECT hostname, feature, n_alerts, min_score, last_at,
 FROM (SELECT hostname, feature, count(*) AS n_alerts, min(score) AS min_score, max("DATETIME") AS last_at
       FROM alert_store_1 WHERE status = -1 AND "DATETIME" >= TIMESTAMPTZ '2026-11-29 23:59:59+00'
         AND "DATETIME" < TIMESTAMPTZ '2026-11-30 23:59:59+00' GROUP BY 1, 2)"""
+
+SHARED_HOST_NAMES_SQL = f"""
+WITH boots AS (
+  SELECT beat.hostname AS hostname, event_time AS ts, epoch_us(event_time) - 1000 * system.uptime.duration.ms AS boot
+  FROM {_DOCS} WHERE metricset.name = 'uptime' AND system.uptime.duration.ms IS NOT NULL
+    AND epoch_us(event_time) - epoch_us(ingested_at) <= 60000000),
+judged AS (
+  SELECT *, coalesce(max(boot) OVER (PARTITION BY hostname ORDER BY epoch_us(ts)
+    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - boot > 60000000, false) AS conflict
+  FROM boots)
+SELECT hostname, count(*) AS n_docs, count(*) FILTER (conflict) AS n_conflicts,
+       min(ts) FILTER (conflict) AS first_conflict, count(*) FILTER (conflict) > 0 AS is_shared
+FROM judged GROUP BY 1"""
+
+_VALUES = "\nUNION ALL\n".join(
+    f"SELECT beat.hostname AS hostname, '{s}' AS feature_set, '{path}' AS feature, "
+    f"date_trunc('hour', event_time) AS hour, CAST({path} AS DOUBLE) AS x FROM docs WHERE metricset.name = '{s}'"
+    for s, paths in catalog.SET_FEATURES.items() for path in paths)
+
+HOURLY_ROLLUP_SQL = f"""
+WITH docs AS {_DOCS}, v AS ({_VALUES})
+SELECT hostname, feature_set, feature, hour, count(*) AS n, min(x) AS min_value, avg(x) AS avg_value, max(x) AS max_value
+FROM v WHERE isfinite(x) GROUP BY ALL"""

@@ -26,6 +26,7 @@ from fleetwatch.operators import align, alerts, documents, forest, hosts, qualit
 from fleetwatch.plans import modeling, report, scoring, training, versions
 from fleetwatch.sources import sinks, tables
 from fleetwatch.sources.landing import DocumentStore, load_report, verdicts
+from fleetwatch.sources.rollup import HourlyRollup
 from fleetwatch.sources.store import VersionedTable, path_exists, read_parquet
 
 AS_OF = "2026-11-30T23:59:59Z"
@@ -209,6 +210,18 @@ def ingest_lag(spark, data_dir):
     return quality.ingest_lag(_docs(spark, data_dir))
 
 
+def shared_host_names(spark, data_dir):
+    """Names under which several machines report, such as clones of one image."""
+    return hosts.shared_host_names(_docs(spark, data_dir))
+
+
+def hourly_rollup(spark, data_dir):
+    """The hourly rollup of all documents, as written to its table."""
+    table = HourlyRollup(spark, _run_root(spark, "hourly_rollup"))
+    table.load(_docs(spark, data_dir), "all")
+    return table.read()
+
+
 def fleet_daily_volume(spark, data_dir):
     return quality.fleet_daily_volume(_docs(spark, data_dir))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions import catalog
-from fleetwatch.functions.columns import as_date, lookback_bound, ts_lit
+from fleetwatch.functions.columns import as_date, lookback_bound, seconds_between, ts_lit
 from fleetwatch.operators.documents import documents
 
 NBSP_TRIM = "[\\s\\u00a0]+"
@@ -89,6 +89,34 @@ def host_purpose_changes(metric_docs: DataFrame) -> DataFrame:
         F.when(prev.isNull(), F.lit(False)).otherwise(prev != F.col("purposes")).alias("changed"))
 
 
+def shared_host_names(metric_docs: DataFrame, tolerance_s: float = 60.0) -> DataFrame:
+    """Host names under which several machines report, one row per host.
+
+    Every ``uptime`` document tells when its machine booted.  A single machine
+    never returns to an older boot, so a document conflicts when one of a strictly
+    earlier time has a boot more than ``tolerance_s`` later.  Documents stamped
+    more than ``tolerance_s`` after their arrival have a wrong clock and are left out.
+
+    A cloned name may hold most documents, so the latest boot so far is carried
+    from day to day: days are sorted by themselves, and only one row per host
+    and day is brought together.
+    """
+    up = documents(metric_docs, {"up": F.col("system.uptime.duration.ms")}, where=F.col("metricset.name") == catalog.UPTIME_SET)
+    boots = up.where(F.col("up").isNotNull() & (seconds_between(F.col("ts"), F.col("ingested_at")) <= tolerance_s)).select(
+        "hostname", F.to_date("ts").alias("day"), F.unix_micros("ts").alias("at"), "ts",
+        (F.unix_micros("ts") - 1000 * F.col("up")).alias("boot"))
+    by_day = Window.partitionBy("hostname").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = boots.groupBy("hostname", "day").agg(F.max("boot").alias("latest")).select(
+        "hostname", "day", F.max("latest").over(by_day).alias("before"))
+    # by value, so that documents of the same instant don't count as earlier
+    earlier = Window.partitionBy("hostname", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    judged = boots.withColumn("today", F.max("boot").over(earlier)).join(carried, ["hostname", "day"])
+    conflict = F.coalesce(F.greatest("today", "before") - F.col("boot") > int(tolerance_s * 1e6), F.lit(False))
+    return judged.groupBy("hostname").agg(
+        F.count("*").alias("n_docs"), F.count_if(conflict).alias("n_conflicts"),
+        F.min(F.when(conflict, F.col("ts"))).alias("first_conflict")).withColumn("is_shared", F.col("n_conflicts") > 0)
+
+
 def host_name_clashes(metric_docs: DataFrame) -> DataFrame:
     """Pairs of host names that an unanchored match or a case-blind store
     would confuse.

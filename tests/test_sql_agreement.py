@@ -11,7 +11,8 @@ CHECKED = ["active_hosts", "host_cap", "fleet_size", "daily_scan", "lookback_fil
            "series_cap", "fleet_daily_volume", "host_purpose_changes", "metric_ingest",
            "score_history_dedupe", "score_series", "anomaly_points", "anomaly_counts", "daily_anomaly_summary",
            "alert_filter", "top_anomalous_hosts", "latest_host_scores", "fleet_incidents", "alert_threshold_sweep",
-           "alert_daily_summary", "alert_repeats", "alert_store_drift", "open_alert_digest"]
+           "alert_daily_summary", "alert_repeats", "alert_store_drift", "open_alert_digest",
+           "shared_host_names", "hourly_rollup"]
 
 
 def duck(data_dir: str, sql: str):
