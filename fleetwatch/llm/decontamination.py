@@ -123,9 +123,9 @@ class ItemIndex:
                             continue
                         both = sum((Counter(window.tolist()) & self.counts[i]).values())
                         share = both / (size + length - both)
-                        if share >= similarity and (share, -at) > best.get(i, (0.0, 0, 0))[:2]:
-                            best[i] = (share, -at, size)
-        return [(self.ids[i], -at, -at + n + SIZE - 1, share) for i, (share, at, n) in sorted(best.items())]
+                        if share >= similarity and (share, -at) > best.get(self.ids[i], (0.0, 0, 0))[:2]:
+                            best[self.ids[i]] = (share, -at, size)
+        return [(item, -at, -at + n + SIZE - 1, share) for item, (share, at, n) in sorted(best.items())]
 
 
 @lru_cache(maxsize=2)
@@ -134,12 +134,12 @@ def _index(items: tuple[tuple[int, str], ...]) -> ItemIndex:
 
 
 def _portions(items: DataFrame, size: int) -> list[tuple[tuple[int, str], ...]]:
-    """The items in portions of about ``size`` bytes, one after the other."""
-    items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
+    """The items in portions of about ``size`` bytes, one after the other; all texts of an item are in one."""
+    items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     count = total // size + 1
     for k in range(count):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k)
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == k)
         yield tuple(sorted((r["item_id"], r["text"]) for r in part.collect()))
 
 
@@ -153,9 +153,10 @@ def matches_in(text: Column, items: tuple[tuple[int, str], ...], similarity: flo
 
 def contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, portion: int = PORTION) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id,
-    first word, last word + 1 and similarity of the best window.  Items of fewer
-    than five words are too short to recognize and are left out; null and empty
-    texts match nothing."""
+    first word, last word + 1 and similarity of the best window.  An item that is
+    listed more than once, with the same or other texts, counts once.  Items of
+    fewer than five words are too short to recognize and are left out; null and
+    empty texts match nothing."""
     found = None
     for part in _portions(items, portion):
         rows = docs.select("doc_id", F.explode(matches_in(F.col("text"), part, similarity)).alias("m")).select(

@@ -1,10 +1,10 @@
 """Finding licence notices in whole texts with a positional rare-token index.
 
-Every notice template is indexed under its two rarest words, by their document
-frequency over the whole corpus.  A text's occurrences of these words, each
-less the word's position in the template, give the places where the notice may
-start; a place is confirmed by the words found at their relative positions,
-weighted by rarity, and by the notice's mandatory key phrase.  All of it is
+Every notice template is indexed under the rarest word of its mandatory key phrase,
+by document frequency over the whole corpus.  A text's occurrences of this word,
+each less the word's position in the template, give the places where the notice
+may start, however much the rest of it was altered; a place is confirmed by the
+key phrase and by the words found at their relative positions, weighted by rarity.  All of it is
 DataFrame expressions on one row at a time, so nothing is shuffled but the word
 frequencies.
 """
@@ -86,9 +86,8 @@ def license_labels(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFra
 
     postings: dict[str, list[tuple[int, int]]] = {}
     for number, t in enumerate(known):
-        pool = t["key"] if t["base"] else t["words"]
-        for w in sorted(set(pool), key=lambda w: (-idf[w], w))[:1 if t["base"] else 2]:
-            postings.setdefault(w, []).extend((number, p) for p, x in enumerate(t["words"]) if x == w)
+        rarest = min(t["key"], key=lambda w: (-idf[w], w))
+        postings.setdefault(rarest, []).append((number, t["key_at"] + t["key"].index(rarest)))
     rare = _texts(sorted(postings))
     index = F.create_map(*[c for w, found in sorted(postings.items()) for c in (
         F.lit(w), F.array(*[F.struct(F.lit(n).alias("t"), F.lit(p).alias("p")) for n, p in found]))])

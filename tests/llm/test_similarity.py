@@ -100,6 +100,17 @@ def test_contaminated(spark):
     assert decontamination.contaminated(frame, bench.limit(0)).count() == 0
 
 
+def test_items_and_documents_that_repeat(spark):
+    random.seed(6)
+    first, second, pad = (" ".join(some_text(n)) for n in (20, 30, 20_000))
+    bench = spark.createDataFrame([(1, first), (1, first), (1, second), (2, second)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{first} {pad} {second}"), (1, f"{first} {pad} {second}"), (2, second)], "doc_id long, text string")
+    for portion in (8_000_000, 50):
+        found = decontamination.contaminated(docs, bench, portion=portion).collect()
+        assert sorted((r["doc_id"], r["item_id"], r["start"]) for r in found) == [
+            (1, 1, 0), (1, 1, 0), (1, 2, 20_020), (1, 2, 20_020), (2, 1, 0), (2, 2, 0)]
+
+
 def test_documents_shorter_than_the_item():
     random.seed(5)
     item = some_text(40)
