@@ -51,6 +51,22 @@ def alert_store_drift(alerts: DataFrame, first: str = "alert_store_1", second: s
         "store", "id", "hostname", "feature", "score", "DATETIME")
 
 
+def _ranked(rows: DataFrame) -> DataFrame:
+    """``rows`` with their rank by (min_score, hostname, feature).  Each thousandth
+    of a score is numbered by itself, from where the lower ones end, so the rows
+    never come together in one task; there are about 2,000 such levels at most."""
+    score = F.col("min_score")
+    level = F.when(score.isNull(), -1001).otherwise(
+        F.floor(F.greatest(F.least(score, F.lit(1.0)), F.lit(-1.0)) * 1000)).cast("int")
+    rows = rows.withColumn("_level", level)
+    before = Window.orderBy("_level").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_level").agg(F.count("*").alias("_n")).select(
+        "_level", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_level").orderBy("min_score", "hostname", "feature"))
+    return rows.withColumn("_i", within).join(F.broadcast(starts), "_level").withColumn(
+        "rank", (F.col("_start") + F.col("_i")).cast("int")).drop("_level", "_i", "_start")
+
+
 def open_alert_digest(alerts: DataFrame, as_of, hours: int = 24) -> DataFrame:
     """Last hours' open alerts of one store per (host, feature), worst first."""
     end = as_timestamp(as_of)
@@ -59,8 +75,7 @@ def open_alert_digest(alerts: DataFrame, as_of, hours: int = 24) -> DataFrame:
     rows = alerts.where((F.col("status") == -1) & (F.col("DATETIME") >= ts_lit(start)) & (F.col("DATETIME") < ts_lit(end)))
     g = rows.groupBy("hostname", "feature").agg(
         F.count(F.lit(1)).alias("n_alerts"), F.min("score").alias("min_score"), F.max("DATETIME").alias("last_at"))
-    w = Window.orderBy("min_score", "hostname", "feature")
-    return g.withColumn("rank", F.row_number().over(w))
+    return _ranked(g)
 
 
 def retained(alerts: DataFrame, as_of, days: int = catalog.RETENTION_DAYS) -> DataFrame:

@@ -11,17 +11,18 @@ from fleetwatch.operators.documents import documents
 from fleetwatch.operators.quantiles import exact_quantiles
 
 CONTENT = ["event_time", "beat", "metricset", "service", "system", "tags", "event_date"]
+#: Written so that different contents never look alike.
+WHOLE = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def duplicate_docs(metric_docs: DataFrame) -> DataFrame:
     """Repeats per (host, day): exact copies, re-deliveries and resends.
 
-    Exact grouping on the full content (NaN equals NaN, null equals null in
-    Spark grouping), first per distinct row, so that the wide rows are
-    reduced before the per-day counts."""
+    Contents are compared by their digests (NaN equals NaN, null equals null),
+    so the wide rows themselves are never shuffled."""
     rows = metric_docs.where(F.col("beat.hostname").isNotNull()).select(
         F.col("beat.hostname").alias("hostname"), "event_date", "sample_id", "ingested_at",
-        F.struct(*CONTENT).alias("content"))
+        F.unhex(F.sha2(F.to_json(F.struct(*CONTENT), WHOLE), 256)).alias("content"))
     distinct_rows = rows.groupBy("hostname", "event_date", "sample_id", "ingested_at", "content").agg(
         F.count(F.lit(1)).alias("_c"))
     g = distinct_rows.groupBy("hostname", "event_date").agg(

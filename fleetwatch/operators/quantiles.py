@@ -4,9 +4,9 @@ Spark's exact ``percentile`` keeps every value of a group in one buffer,
 which a hot group (one host may send a third of all rows) cannot afford.
 :func:`exact_quantiles` finds the same linearly interpolated quantile in two
 passes: a mergeable quantile summary gives a bracket of values around the
-target rank (its rank error is at most n / accuracy), then only the values
-inside the bracket are collected and the exact order statistics are read
-from them.  A group whose bracket misses the target (not expected) falls back
+target rank (its rank error is at most n / accuracy), then only the distinct
+values inside the bracket are collected, each with its count, and the exact
+order statistics are read from them.  A group whose bracket misses the target (not expected) falls back
 to the exact aggregate for that group alone.
 """
 
@@ -16,6 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _at(counted: Column, rank: Column) -> Column:
+    """The value at ``rank`` (from 0) of a sorted array of (v, c), each v standing c times."""
+    return F.aggregate(
+        counted, F.struct(rank.alias("left"), F.lit(None).cast("double").alias("v")),
+        lambda acc, x: F.struct((acc["left"] - x["c"]).alias("left"),
+                                F.when((acc["left"] >= 0) & (acc["left"] < x["c"]), x["v"]).otherwise(acc["v"]).alias("v")),
+        lambda acc: acc["v"])
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, float],
                     accuracy: int = 10_000) -> DataFrame:
     """One row per group: ``n`` and one column per entry of ``qs`` holding the
@@ -29,13 +38,15 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, fl
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, F.array(*[F.lit(x) for x in lo_hi]), F.lit(accuracy)).alias("_br"))
-    j = df.select(*keys, value).join(stats, keys)
+    counted = df.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    j = counted.join(stats, keys)
     aggs = [F.first("n").alias("n")]
     for i, name in enumerate(names):
         lo, hi = F.col("_br")[2 * i], F.col("_br")[2 * i + 1]
-        v = F.col(value)
-        aggs.append(F.count_if(v < lo).alias(f"_below{i}"))
-        aggs.append(F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_in{i}"))
+        v, c = F.col("_v"), F.col("_c")
+        aggs.append(F.sum(F.when(v < lo, c).otherwise(0)).alias(f"_below{i}"))
+        aggs.append(F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), F.struct(v.alias("v"), c.alias("c"))))
+                                 ).alias(f"_in{i}"))
     g = j.groupBy(*keys).agg(*aggs)
     outs, oks = [], []
     for i, name in enumerate(names):
@@ -43,12 +54,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, fl
         pos = F.lit(q) * (F.col("n") - 1)
         k = F.floor(pos).cast("long")
         frac = pos - k
-        idx = (k - F.col(f"_below{i}")).cast("int")
-        inside = F.col(f"_in{i}")
-        nxt = F.when(k + 1 <= F.col("n") - 1, idx + 1).otherwise(idx)
-        ok = (idx >= 0) & (nxt < F.size(inside))
-        a = F.get(inside, idx)
-        b = F.get(inside, nxt)
+        inside, first = F.col(f"_in{i}"), k - F.col(f"_below{i}")
+        a = _at(inside, first)
+        b = _at(inside, F.when(k + 1 <= F.col("n") - 1, first + 1).otherwise(first))
+        ok = a.isNotNull() & b.isNotNull()
         outs.append(F.when(ok, F.when(frac == 0, a).otherwise(a + (b - a) * frac)).alias(name))
         oks.append(ok)
     all_ok = oks[0]
@@ -61,13 +70,3 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, fl
         F.count(F.lit(1)).alias("n"), *[F.percentile(value, F.lit(qs[nm])).alias(nm) for nm in names])
     return good.unionByName(fallback)
 
-
-def interpolated(values: Column, q: float) -> Column:
-    """Quantile of a sorted array column, linear between order statistics."""
-    n = F.size(values)
-    pos = F.lit(q) * (n - 1)
-    k = F.floor(pos).cast("int")
-    frac = pos - k
-    a = F.get(values, k)
-    b = F.get(values, F.least(k + 1, n - 1))
-    return F.when(frac == 0, a).otherwise(a + (b - a) * frac)
