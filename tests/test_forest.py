@@ -115,3 +115,11 @@ def test_tree_samples_are_exact_and_bounded(spark):
                                                          cand["sample_id"].to_numpy().astype(str), 64)
     counts = np.bincount(picked_trees, minlength=20)
     assert (counts == 64).all()
+
+
+def test_few_more_rows_than_a_tree_takes_are_candidates(spark):
+    scaled = _samples(spark, _series_rows("big", "cpu", 3000, 2, 7)).withColumnRenamed("features", "scaled")
+    found = forest.tree_samples(scaled, seed=3, n_trees=20, max_samples=64).agg(F.sum(F.size("cand"))).first()[0]
+    assert 64 * 20 <= found < 2 * 64 * 20
+    scarce = forest.tree_samples(scaled, seed=3, n_trees=20, max_samples=64, oversample=0.5)
+    assert scarce.where(F.size("cand") == 20).count() == 3000
