@@ -102,6 +102,10 @@ def test_alignment_takes_the_earliest_samples_or_every_combination(spark):
     for most in (5, 1000):
         product = align.align_product(clean, most).select("minute", *ids, F.size("features").alias("n")).collect()
         assert len(product) == len(set(product)) == 33 and {r["n"] for r in product} == {27}
+    narrow = align.align_product(clean.drop("ts", "values"))
+    assert narrow.columns == ["hostname", "minute", *ids, "feature_names", "features"]
+    names = [n for s in catalog.FEATURE_SETS for n in clean.where(F.col("feature_set") == s).first()["feature_names"]]
+    assert [r["feature_names"] for r in narrow.collect()] == [names] * 33
     loss = {r["feature_set"]: tuple(r)[2:] for r in align.alignment_loss(clean).collect()}
     assert loss["cpu"] == (4, 3, 2, 1, 33) and loss["memory"] == (3, 2, 2, 0, 33)
 
