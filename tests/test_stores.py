@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fleetwatch.functions import catalog
 from fleetwatch.operators import documents, hosts, reports, series
 from fleetwatch.sources import sinks
-from fleetwatch.sources.store import AlertStore, VersionedTable
+from fleetwatch.sources.store import AlertStore, LoadedTable, VersionedTable
 
 DOCS = ("sample_id string, event_time timestamp, beat struct<hostname: string>, metricset struct<name: string>, "
         "service struct<aim_of_use: string>, ingested_at timestamp, event_date date")
@@ -100,3 +102,16 @@ def test_fleet_overview(spark):
     assert [(r["hostname"], r["is_active"], r["n_scored"], r["n_anomalous"], r["n_alerts"], r["worst_score"]) for r in found] == [
         ("a", True, 2, 1, 0, None), ("b", False, 0, 0, 0, None), ("c", False, 0, 0, 2, -0.4), ("new", True, 0, 0, 0, None)]
     assert found[0]["last_sample"].day == 30 and found[0]["last_scored"].day == 29
+
+
+def test_a_load_looks_at_few_ids_of_other_loads(spark, tmp_path):
+    table = LoadedTable(spark, str(tmp_path), "sample_id string, event_date date")
+
+    def rows(first, last):
+        return spark.range(first, last).select(F.concat(F.lit("id-"), "id").alias("sample_id"), F.lit("2026-11-01").cast("date").alias("event_date"))
+
+    table.write(rows(0, 20_000), "old")
+    new = rows(19_900, 20_100)
+    looked_at = {r["sample_id"] for r in table.held(new, "new").collect()}
+    assert {f"id-{i}" for i in range(19_900, 20_000)} <= looked_at and len(looked_at) < 150
+    assert {r["sample_id"] for r in table.unseen(new, "new").collect()} == {f"id-{i}" for i in range(20_000, 20_100)}
