@@ -123,3 +123,16 @@ def test_few_more_rows_than_a_tree_takes_are_candidates(spark):
     assert 64 * 20 <= found < 2 * 64 * 20
     scarce = forest.tree_samples(scaled, seed=3, n_trees=20, max_samples=64, oversample=0.5)
     assert scarce.where(F.size("cand") == 20).count() == 3000
+
+
+def test_candidates_of_a_long_series_travel_alone(spark):
+    scaled = _samples(spark, _series_rows("big", "cpu", 3000, 2, 7)).withColumnRenamed("features", "scaled")
+    found = forest.tree_samples(scaled, seed=3, n_trees=20, max_samples=64).toPandas()  # 1920 candidates expected
+    assert set(found["cand"].str.len()) == {1}
+    all_rows = forest.tree_samples(scaled, seed=3, n_trees=20, max_samples=64, oversample=50.0).toPandas()
+    picks = []
+    for cand in (found, all_rows):
+        ids = cand["sample_id"].to_numpy().astype(str)
+        rows, trees = forest.pick_tree_samples(cand["cand"].to_numpy(), ids, 64)
+        picks.append(set(zip(ids[rows], trees)))
+    assert picks[0] == picks[1] and len(picks[0]) == 64 * 20
