@@ -156,3 +156,16 @@ def test_offsets_from_summaries_are_close_in_rank(spark):
         below = near.where(F.col("raw") < r["score_offset"]).count()
         assert abs(below - r["contamination"] * (n / 2 - 1)) <= 0.0001 * n / 2
         assert (r["n_train"], r["contamination"]) == (exact[r["feature_set"]]["n_train"], exact[r["feature_set"]]["contamination"])
+
+
+def test_only_the_oldest_hours_of_a_long_series_are_sorted(spark):
+    docs = samples("a", at(20), 600, ("cpu",)) + samples("b", at(20), 30, ("cpu",))
+    late = docs[5] | {"ingested_at": at(25), "event_time": at(20, 9)}  # a second copy; the first one counts
+    early = docs[7] | {"ingested_at": at(19), "event_time": at(20, 9)}  # arrived first, so its time counts
+    docs = frame(spark, docs + [late, early, docs[9]])
+    rows = series.set_documents(docs, at(30), days=30)
+    assert series.until_full(rows, rows, 100).groupBy("hostname").count().collect() == [("a", 120 - 1), ("b", 30)]
+    found = series.samples(docs, at(30), cap=100).where("hostname = 'a'").select("sample_id").collect()
+    assert sorted(r[0] for r in found) == sorted(f"a-cpu-{i}" for i in range(101) if i != 7)
+    ranked = series.series_cap(docs, at(30), cap=100).where("hostname = 'a'").select("sample_id", "rank").collect()
+    assert sorted(r[1] for r in ranked) == list(range(1, 101)) and {r[0] for r in ranked} == {r[0] for r in found}
