@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.functions import catalog
-from fleetwatch.operators import align, forest, reports, scaling, series
+from fleetwatch.operators import align, documents, forest, reports, scaling, series
 from fleetwatch.plans import modeling, report, scoring, training, versions
 from tests.fleet import at, document, frame, nested, samples, uptime, value
 
@@ -49,6 +49,15 @@ def test_training_takes_todays_production_hosts_and_their_known_levels(models):
     assert np.allclose(joint["mean"], [m for s in catalog.FEATURE_SETS for m in found["a", s]["mean"]])
 
 
+def test_training_searches_for_repeated_documents_once(docs, monkeypatch):
+    searches, search = [], documents.repeated_ids
+    for module in (documents, series):
+        monkeypatch.setattr(module, "repeated_ids", lambda rows: searches.append(1) or search(rows), raising=False)
+    twice = docs.unionByName(docs.withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY")))
+    models = training.train(twice, at(30), until=at(30), seed=1, n_trees=5)
+    assert {r["n_train"] for r in models.where("hostname = 'a'").collect()} == {N} and len(searches) == 1
+
+
 def test_scaled_values_and_rows_that_miss_a_trained_feature(docs, models):
     rows = series.set_documents(docs, at(30), minutes=0).withColumn("minute", F.date_trunc("minute", "ts"))
     scaled = {r["sample_id"]: r["scaled"] for r in scaling.standardize(rows, models).collect()}

@@ -136,3 +136,11 @@ def test_candidates_of_a_long_series_travel_alone(spark):
         rows, trees = forest.pick_tree_samples(cand["cand"].to_numpy(), ids, 64)
         picks.append(set(zip(ids[rows], trees)))
     assert picks[0] == picks[1] and len(picks[0]) == 64 * 20
+
+
+def test_small_series_are_scored_in_several_tasks(spark):
+    rows = [r for i in range(12) for r in _series_rows(f"db{i}", "cpu", 30, 2, i)]
+    scaled = _samples(spark, rows).withColumnRenamed("features", "scaled")
+    forests = forest.grow(forest.tree_samples(scaled, seed=3, n_trees=5, max_samples=16), seed=3)
+    tasks = forest.raw_scores(scaled, forests).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 360
