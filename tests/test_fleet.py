@@ -1,9 +1,12 @@
 """Training, lookup, scoring and reports on a small fleet with known values."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwatch import jobs
 from fleetwatch.functions import catalog
 from fleetwatch.operators import align, documents, forest, reports, scaling, series
 from fleetwatch.plans import modeling, report, scoring, training, versions
@@ -178,3 +181,9 @@ def test_only_the_oldest_hours_of_a_long_series_are_sorted(spark):
     assert sorted(r[0] for r in found) == sorted(f"a-cpu-{i}" for i in range(101) if i != 7)
     ranked = series.series_cap(docs, at(30), cap=100).where("hostname = 'a'").select("sample_id", "rank").collect()
     assert sorted(r[1] for r in ranked) == list(range(1, 101)) and {r[0] for r in ranked} == {r[0] for r in found}
+
+
+def test_trainings_of_several_versions_run_side_by_side(monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+    monkeypatch.setattr(training, "train", lambda docs, when, **_: both.wait() * 0 + when)
+    assert jobs._versions_at(None, (1, 2), seed=1) == [1, 2]
