@@ -115,3 +115,11 @@ def test_a_load_looks_at_few_ids_of_other_loads(spark, tmp_path):
     looked_at = {r["sample_id"] for r in table.held(new, "new").collect()}
     assert {f"id-{i}" for i in range(19_900, 20_000)} <= looked_at and len(looked_at) < 150
     assert {r["sample_id"] for r in table.unseen(new, "new").collect()} == {f"id-{i}" for i in range(20_000, 20_100)}
+
+
+def test_a_commit_starts_no_python_worker(spark, tmp_path, monkeypatch):
+    table, rows = VersionedTable(spark, str(tmp_path)), spark.range(3)
+    made, create = [], type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: made.extend(data) or create(self, data, *a, **k))
+    assert [table.write(rows), table.write(rows.where("id > 0"))] == [0, 1] and made == []
+    assert table.read(0).count() == 3 and table.read().count() == 2
