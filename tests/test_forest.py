@@ -138,6 +138,12 @@ def test_candidates_of_a_long_series_travel_alone(spark):
     assert picks[0] == picks[1] and len(picks[0]) == 64 * 20
 
 
+def test_rows_drawn_for_few_trees_travel_once_per_tree(spark):
+    scaled = _samples(spark, _series_rows("big", "cpu", 1000, 2, 7)).withColumnRenamed("features", "scaled")
+    found = forest.tree_samples(scaled, seed=3, n_trees=20, max_samples=64)  # about two trees a row
+    assert {r[0] for r in found.select(F.size("cand")).collect()} == {1}
+
+
 def test_small_series_are_scored_in_several_tasks(spark):
     rows = [r for i in range(12) for r in _series_rows(f"db{i}", "cpu", 30, 2, i)]
     scaled = _samples(spark, rows).withColumnRenamed("features", "scaled")
