@@ -10,6 +10,7 @@ from fleetwatch import jobs
 from fleetwatch.functions import catalog
 from fleetwatch.operators import align, documents, forest, reports, scaling, series
 from fleetwatch.plans import modeling, report, scoring, training, versions
+from fleetwatch.session import stored
 from tests.fleet import at, document, frame, nested, samples, uptime, value
 
 N = 60
@@ -187,3 +188,30 @@ def test_trainings_of_several_versions_run_side_by_side(monkeypatch):
     both = threading.Barrier(2, timeout=20)
     monkeypatch.setattr(training, "train", lambda docs, when, **_: both.wait() * 0 + when)
     assert jobs._versions_at(None, (1, 2), seed=1) == [1, 2]
+
+
+def test_only_repeated_documents_and_long_series_are_moved(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(series, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    docs = samples("a", at(20), 200, ("cpu",)) + samples("b", at(20), 30, ("cpu",))
+    docs = frame(spark, docs + [docs[-1] | {"ingested_at": at(25)}])
+    assert series.samples(docs, at(30), cap=100).groupBy("hostname").count().orderBy("hostname").collect() == [("a", 100), ("b", 30)]
+    assert kept["capped-documents"].groupBy("hostname").count().orderBy("hostname").collect() == [("a", 100), ("b", 1)]
+
+
+def test_a_pass_reads_its_window_during_the_training(monkeypatch):
+    both, done = threading.Barrier(2, timeout=20), []
+
+    def step(*_, **__):
+        both.wait()
+        done.append(1)
+        raise LookupError
+
+    monkeypatch.setattr(jobs, "_marked_docs", lambda *_: None)
+    monkeypatch.setattr(jobs, "_run_root", lambda *_: "root")
+    for name in ("_version_at", "_window_of_active"):
+        monkeypatch.setattr(jobs, name, step, raising=False)
+    monkeypatch.setattr(training, "ModelStore", lambda *_: None)
+    with pytest.raises(LookupError):
+        jobs.run_status(None, "data")
+    assert len(done) == 2
